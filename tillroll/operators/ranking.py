@@ -31,6 +31,15 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group)."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return left.join(right, cond, how).drop(*[right[k] for k in keys])
+
+
 def _bounds(values: DataFrame, value: str, by: list[str], buckets: int) -> DataFrame:
     """Approximate quantile cut points of ``value`` per group, as a double array."""
     probs = [i / buckets for i in range(1, buckets)]
@@ -68,7 +77,7 @@ def value_ranks(
         )
         order = F.col(value).asc_nulls_first()
     if by:
-        bucketed = counts.join(bounds, by, "left")
+        bucketed = _join_keys(counts, bounds, by, "left")
     else:
         # One row of cut points, evaluated once as a scalar subquery.
         bucketed = counts.withColumn("_bounds", bounds.scalar())
@@ -96,7 +105,7 @@ def value_ranks(
         F.coalesce(F.sum("_bucket_values").over(before), F.lit(0)).alias("_values_before"),
         F.sum("_bucket_rows").over(whole).alias("_total"),
     )
-    return local.join(offsets, [*by, "_bucket"]).select(
+    return _join_keys(local, offsets, [*by, "_bucket"]).select(
         *by,
         value,
         "_n",
