@@ -189,7 +189,11 @@ def dense_positions(
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000)).scalar()
     v = F.col(lead).cast("double")
-    bucketed = df.withColumn("_bucket", F.size(F.filter(bounds, lambda b: b < v)))
+    bucketed = (
+        df.withColumn("_bounds", bounds)
+        .withColumn("_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < v)))
+        .drop("_bounds")
+    )
     local = bucketed.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by))
     )
