@@ -23,7 +23,7 @@ def duck_rows(folder: str, sql: str, extra_views: dict[str, str] | None = None):
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else None
     if isinstance(v, datetime.datetime):
@@ -36,7 +36,7 @@ def normalise(rows):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, str(type(v)), round(v, 6) if isinstance(v, float) else (v if v is not None else 0)) for v in row)
 
 
 def assert_same(spark_df, folder: str, sql: str, ordered: bool = True):
@@ -48,4 +48,9 @@ def assert_same(spark_df, folder: str, sql: str, ordered: bool = True):
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: spark {g} != sql {w}"
+        assert len(g) == len(w)
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12), f"row {i}: spark {g} != sql {w}"
+            else:
+                assert a == b, f"row {i}: spark {g} != sql {w}"

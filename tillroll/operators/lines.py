@@ -55,14 +55,17 @@ def order_lines(
 def per_order(lines: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
     """Roll lines up to one row per order.
 
-    Returns ``order_id``, the order columns, ``rev``, ``cost``, ``units``,
-    ``lines`` and ``priced_lines`` (lines with a non-NULL total), so a mean of
-    line totals is ``rev / priced_lines``.
+    Returns ``order_id``, the order columns, ``lines`` and, for the line
+    columns present, ``rev`` and ``priced_lines`` (lines with a non-NULL
+    total, so a mean of line totals is ``rev / priced_lines``), ``cost`` and
+    ``units``.
     """
-    return lines.groupBy("order_id", *order_columns).agg(
-        F.sum("line_total").alias("rev"),
-        F.sum("line_cost").alias("cost"),
-        F.sum("quantity").alias("units"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count("line_total").alias("priced_lines"),
-    )
+    present = set(lines.columns)
+    aggs = [F.count(F.lit(1)).alias("lines")]
+    if "line_total" in present:
+        aggs += [F.sum("line_total").alias("rev"), F.count("line_total").alias("priced_lines")]
+    if "line_cost" in present:
+        aggs.append(F.sum("line_cost").alias("cost"))
+    if "quantity" in present:
+        aggs.append(F.sum("quantity").alias("units"))
+    return lines.groupBy("order_id", *order_columns).agg(*aggs)
