@@ -33,11 +33,16 @@ DEFAULT_BUCKETS = 64
 
 def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group)."""
+    # Both sides often derive from one DataFrame; renamed keys keep the
+    # condition unambiguous.
+    renamed = right.select(
+        *[F.col(c).alias(f"_rk{keys.index(c)}") if c in keys else F.col(c) for c in right.columns]
+    )
     cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_rk{i}"))
         cond = c if cond is None else cond & c
-    return left.join(right, cond, how).drop(*[right[k] for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
 def _bounds(values: DataFrame, value: str, by: list[str], buckets: int) -> DataFrame:
@@ -116,10 +121,7 @@ def value_ranks(
 
 
 def _null_safe_join(df: DataFrame, ranks: DataFrame, value: str, by: list[str]) -> DataFrame:
-    cond: Column = df[value].eqNullSafe(ranks[value])
-    for k in by:
-        cond = cond & df[k].eqNullSafe(ranks[k])
-    return df.join(ranks, cond).drop(*[ranks[c] for c in [*by, value]])
+    return _join_keys(df, ranks, [*by, value])
 
 
 def with_ranks(
