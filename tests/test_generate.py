@@ -63,3 +63,16 @@ def test_product_quotes_distinct_and_primary_flag(spark):
     assert per_product.count() == 50 and per_product.where("count > 3").count() == 0
     flagged = quotes.join(products.select("product_id", F.col("supplier_id").alias("own")), "product_id")
     assert flagged.where((F.col("is_primary") == 1) != (F.col("supplier_id") == F.col("own"))).count() == 0
+
+
+def test_categories_like_has_fixed_rows_in_declared_types(spark, sf0001):
+    df = g.categories_like(spark, sf0001)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("category_id", "bigint"),
+        ("name", "string"),
+        ("description", "string"),
+    ]
+    rows = [tuple(r) for r in df.orderBy("category_id").collect()]
+    assert [r[0] for r in rows] == list(range(1, 9))
+    assert [r[1] for r in rows] == g.CATEGORY_NAMES
+    assert all(r[2] == r[1] + " products" for r in rows)

@@ -311,6 +311,13 @@ def generate_tables(spark: SparkSession, config: GeneratorConfig = GeneratorConf
 # the same shape as the source (same row counts, parents taken from it).
 
 
+def categories_like(spark: SparkSession, source: Source) -> DataFrame:
+    """The generated categories in the source's declared column types (no rows are read)."""
+    declared = {f.name: f.dataType for f in as_tables(spark, source)["categories"].schema.fields}
+    generated = gen_categories(spark)
+    return generated.select(*[F.col(c).cast(declared.get(c, generated.schema[c].dataType)) for c in generated.columns])
+
+
 def suppliers_like(spark: SparkSession, source: Source, seed: int = 42) -> DataFrame:
     """As many generated suppliers as the source has."""
     return gen_suppliers(spark, as_tables(spark, source)["suppliers"].count(), seed)
