@@ -53,6 +53,27 @@ def _bounds(values: DataFrame, value: str, by: list[str], buckets: int) -> DataF
     )
 
 
+def _cuts_below(cuts: Column, v: Column) -> Column:
+    """Distinct cut points strictly below ``v``: its position among the sorted cuts and itself.
+
+    Written without a lambda over ``v``; column pruning can drop a column that
+    is only referenced inside a higher-order function's lambda.
+    """
+    return (F.array_position(F.array_sort(F.array_union(cuts, F.array(v))), v) - 1).cast("int")
+
+
+def _cuts_above(cuts: Column, v: Column) -> Column:
+    """Distinct cut points strictly above ``v``."""
+    merged = F.array_sort(F.array_union(cuts, F.array(v)))
+    return (F.size(merged) - F.array_position(merged, v)).cast("int")
+
+
+def _as_literal(row) -> Column:
+    """A row's cut-point array as a literal (an empty array when there are none)."""
+    values = row[0] if row is not None and row[0] is not None else []
+    return F.array(*[F.lit(float(v)) for v in values]).cast("array<double>")
+
+
 def value_ranks(
     df: DataFrame,
     value: str,
@@ -70,22 +91,19 @@ def value_ranks(
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
     bounds = _bounds(counts.where(F.col(value).isNotNull()), value, by, buckets)
     v = F.col(value).cast("double")
+    cuts = F.coalesce(F.col("_bounds"), F.array().cast("array<double>"))
     if descending:
         # Higher values go to lower buckets; NULL (smallest) goes last.
-        bucket = F.when(F.col(value).isNull(), F.lit(buckets)).otherwise(
-            F.size(F.filter(F.coalesce(F.col("_bounds"), F.array().cast("array<double>")), lambda b: b > v))
-        )
+        bucket = F.when(F.col(value).isNull(), F.lit(buckets)).otherwise(_cuts_above(cuts, v))
         order = F.col(value).desc_nulls_last()
     else:
-        bucket = F.when(F.col(value).isNull(), F.lit(-1)).otherwise(
-            F.size(F.filter(F.coalesce(F.col("_bounds"), F.array().cast("array<double>")), lambda b: b < v))
-        )
+        bucket = F.when(F.col(value).isNull(), F.lit(-1)).otherwise(_cuts_below(cuts, v))
         order = F.col(value).asc_nulls_first()
     if by:
         bucketed = _join_keys(counts, bounds, by, "left")
     else:
-        # One row of cut points, evaluated once as a scalar subquery.
-        bucketed = counts.withColumn("_bounds", bounds.scalar())
+        # One row of at most ``buckets - 1`` cut points, placed in the plan as a literal.
+        bucketed = counts.withColumn("_bounds", _as_literal(bounds.first()))
     bucketed = bucketed.withColumn("_bucket", bucket).drop("_bounds")
 
     inside = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -189,11 +207,11 @@ def dense_positions(
     """
     lead = order_by[0]
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000)).scalar()
+    bounds = _as_literal(df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000)).first())
     v = F.col(lead).cast("double")
     bucketed = (
         df.withColumn("_bounds", bounds)
-        .withColumn("_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < v)))
+        .withColumn("_bucket", _cuts_below(F.col("_bounds"), v))
         .drop("_bounds")
     )
     local = bucketed.withColumn(

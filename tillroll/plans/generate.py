@@ -108,7 +108,7 @@ def _numbered(parent: DataFrame, key: str, index: str) -> DataFrame:
 def _pick_parent(df: DataFrame, parent: DataFrame, key: str, seed: int, tag: str, row_key: str) -> DataFrame:
     """Attach a parent id drawn uniformly from ``parent``'s distinct ``key`` values."""
     numbered = _numbered(parent, key, f"_{tag}_idx")
-    count = numbered.select(F.count(F.lit(1))).scalar()
+    count = F.lit(numbered.count())
     with_index = df.withColumn(f"_{tag}_n", count).withColumn(
         f"_{tag}_idx", uniform_int(seed, tag, [row_key], F.lit(1), F.col(f"_{tag}_n"))
     )
@@ -238,7 +238,7 @@ def gen_order_items(orders: DataFrame, products: DataFrame, seed: int = 42) -> D
     ``item_id`` numbers the lines 1..N in order of ``order_id`` then line.
     """
     numbered = _numbered(products, "product_id", "_product_idx")
-    count = numbered.select(F.count(F.lit(1))).scalar()
+    count = F.lit(numbered.count())
     prices = products.select("product_id", "unit_price", "unit_cost").dropDuplicates(["product_id"])
     heads = orders.select("order_id").distinct().withColumn("_n", count)
     lines_k = F.least(weighted_choice(seed, "lines_per_order", ["order_id"], [1, 2, 3, 4, 5], LINE_COUNT_WEIGHTS), F.col("_n"))
@@ -267,7 +267,7 @@ def gen_order_items(orders: DataFrame, products: DataFrame, seed: int = 42) -> D
 def gen_product_supplier(products: DataFrame, suppliers: DataFrame, seed: int = 42) -> DataFrame:
     """1 to 3 distinct quoting suppliers per product; the product's own supplier is primary."""
     numbered = _numbered(suppliers, "supplier_id", "_supplier_idx")
-    count = numbered.select(F.count(F.lit(1))).scalar()
+    count = F.lit(numbered.count())
     base = products.select("product_id", F.col("supplier_id").alias("_own"), F.col("unit_cost").alias("_cost")).dropDuplicates(["product_id"])
     base = base.withColumn("_n", count)
     k = F.least(uniform_int(seed, "quotes_per_product", ["product_id"], 1, 3), F.col("_n"))
