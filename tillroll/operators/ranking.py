@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
 DEFAULT_BUCKETS = 64
 
 
@@ -68,12 +70,6 @@ def _cuts_above(cuts: Column, v: Column) -> Column:
     return (F.size(merged) - F.array_position(merged, v)).cast("int")
 
 
-def _as_literal(row) -> Column:
-    """A row's cut-point array as a literal (an empty array when there are none)."""
-    values = row[0] if row is not None and row[0] is not None else []
-    return F.array(*[F.lit(float(v)) for v in values]).cast("array<double>")
-
-
 def value_ranks(
     df: DataFrame,
     value: str,
@@ -88,7 +84,9 @@ def value_ranks(
     ranked before it) and ``_total`` (rows in the group).
     """
     by = list(by)
-    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    # Cut points, ranges and range totals all read the counts; computing them
+    # once keeps ``df`` (often a join over the fact table) to a single pass.
+    counts = materialize(df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n")))
     bounds = _bounds(counts.where(F.col(value).isNotNull()), value, by, buckets)
     v = F.col(value).cast("double")
     cuts = F.coalesce(F.col("_bounds"), F.array().cast("array<double>"))
@@ -102,8 +100,8 @@ def value_ranks(
     if by:
         bucketed = _join_keys(counts, bounds, by, "left")
     else:
-        # One row of at most ``buckets - 1`` cut points, placed in the plan as a literal.
-        bucketed = counts.withColumn("_bounds", _as_literal(bounds.first()))
+        # One row of cut points, evaluated once as a scalar subquery of the same plan.
+        bucketed = counts.withColumn("_bounds", bounds.scalar())
     bucketed = bucketed.withColumn("_bucket", bucket).drop("_bounds")
 
     inside = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -207,7 +205,7 @@ def dense_positions(
     """
     lead = order_by[0]
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = _as_literal(df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000)).first())
+    bounds = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000)).scalar()
     v = F.col(lead).cast("double")
     bucketed = (
         df.withColumn("_bounds", bounds)

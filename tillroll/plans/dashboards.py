@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import as_money, full_name, is_live, mean_of, month_label, round_fraction, safe_ratio
-from tillroll.operators.lines import unique_items, unique_orders
+from tillroll.operators.lines import order_lines
 from tillroll.operators.quantiles import exact_quantiles
-from tillroll.sources import Source, as_tables
+from tillroll.sources import Source, Tables, as_tables
 
 SALES_COLUMNS = [
     "item_id",
@@ -58,10 +58,13 @@ def sales_wide(spark: SparkSession, source: Source) -> DataFrame:
     or of products without category or supplier drop out. Every status is kept.
     """
     t = as_tables(spark, source)
-    items = unique_items(t["order_items"], ["product_id", "quantity", "line_total", "line_cost"])
-    orders = unique_orders(
-        t["order_headers"],
-        ["order_date", "status", F.col("channel").alias("order_channel"), "customer_id", "employee_id"],
+    # Lines join their (deduplicated) order first and are deduplicated after,
+    # on the order_id partitioning the join already produced.
+    headers = t["order_headers"].withColumnRenamed("channel", "order_channel")
+    lines = order_lines(
+        Tables(spark, None, {"order_items": t["order_items"], "order_headers": headers}),
+        ("product_id", "quantity", "line_total", "line_cost"),
+        order_columns=("order_date", "status", "order_channel", "customer_id", "employee_id"),
         live_only=False,
     )
     customers = t["customers"].select(
@@ -80,8 +83,7 @@ def sales_wide(spark: SparkSession, source: Source) -> DataFrame:
     categories = t["categories"].select("category_id", F.col("name").alias("category"))
     suppliers = t["suppliers"].select("supplier_id", F.col("name").alias("supplier"))
     wide = (
-        items.join(orders, "order_id")
-        .join(customers, "customer_id")
+        lines.join(customers, "customer_id")
         .join(employees, "employee_id")
         .join(products, "product_id")
         .join(categories, "category_id")

@@ -8,7 +8,7 @@ iterative jobs cut lineage into.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -35,3 +35,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return folder
+
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a plan that reads it from several branches.
+
+    Column pruning gives each branch its own projection of ``df``, so Spark
+    would otherwise recompute it (and rescan its inputs) once per branch. The
+    result is written to the session's checkpoint folder and read back, so
+    every later branch reads that copy; a fresh copy is written on each call,
+    so changed inputs are never served from an old one. Meant for
+    dimension-sized aggregates (one row per product or customer). Without a
+    checkpoint folder ``df`` is returned unchanged.
+    """
+    if not (df.sparkSession.sparkContext.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None)):
+        return df
+    return df.checkpoint(eager=True)
