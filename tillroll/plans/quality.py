@@ -40,6 +40,16 @@ def _count_row(table: str, rule: str, columns: str, violations: Column) -> list[
     ]
 
 
+def _rule_rows(counts: DataFrame, table: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """Turn one row of per-rule counts into one report row per rule.
+
+    The unpivot happens inside a single projection, so the table is
+    aggregated once however many rules it has.
+    """
+    rows = [F.struct(*_count_row(table, rule, column, count)) for rule, column, count in rules]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def _repeat_violations(df: DataFrame, keys: list[str], null_counts: bool) -> tuple[DataFrame, Column]:
     """Rows with a NULL key part (if ``null_counts``) plus rows whose key repeats."""
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
@@ -111,7 +121,7 @@ def not_null_report(spark: SparkSession, source: Source) -> DataFrame:
         if not spec.not_null:
             continue
         counts = t[spec.name].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.not_null])
-        frames.extend(counts.select(*_count_row(spec.name, "not_null", c, F.col(c))) for c in spec.not_null)
+        frames.append(_rule_rows(counts, spec.name, [("not_null", c, F.col(c)) for c in spec.not_null]))
     return _union(frames)
 
 
@@ -145,9 +155,8 @@ def domain_report(spark: SparkSession, source: Source) -> DataFrame:
         counts = t[spec.name].agg(
             *[F.count_if(F.coalesce(bad, F.lit(False))).alias(f"_{i}") for i, (_, _, bad) in enumerate(rules)]
         )
-        frames.extend(
-            counts.select(*_count_row(spec.name, rule, column, F.col(f"_{i}")))
-            for i, (rule, column, _) in enumerate(rules)
+        frames.append(
+            _rule_rows(counts, spec.name, [(rule, column, F.col(f"_{i}")) for i, (rule, column, _) in enumerate(rules)])
         )
     return _union(frames)
 
