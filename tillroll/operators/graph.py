@@ -18,7 +18,7 @@ stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import checkpoint_dir
@@ -113,9 +113,12 @@ def pagerank_over_groups(
     if n == 0:
         return degrees.select(F.col("v").alias(node), F.lit(0.0).alias("score"))
     # A group of one node passes nothing on (T(g) - s(v)/W(v) = 0), so only
-    # larger groups take part in the iterations. They are laid out by group:
-    # the per-group sums then need no shuffle of the membership rows.
-    members = _persisted(with_sizes.where(F.col("size") > 1).select("g", "v").repartition("g"))
+    # larger groups take part in the iterations. They are stored partitioned
+    # and sorted by group: the per-group sums then need no shuffle or sort of
+    # the membership rows.
+    members = _persisted(
+        with_sizes.where(F.col("size") > 1).select("g", "v").repartition("g").sortWithinPartitions("g")
+    )
     small = n <= BROADCAST_ROWS
     # Any start reaches the same fixed point; starting near the walk's own
     # stationary distribution (proportional to weight) saves iterations.
@@ -132,12 +135,11 @@ def pagerank_over_groups(
             F.when(F.col("weight") > 0, F.col("score") / F.col("weight")).otherwise(F.lit(0.0)).alias("x"),
         )
         placed = members.join(F.broadcast(share) if small else share, "v")
-        group_sums = placed.groupBy("g").agg(F.sum("x").alias("t"))
-        inflow = (
-            placed.join(group_sums, "g")
-            .groupBy("v")
-            .agg(F.sum(F.col("t") - F.col("x")).alias("inflow"))
-        )
+        # T(g) by a window over the group: with the broadcast join the rows
+        # keep the stored partitioning and order by group, so no exchange and
+        # no sort is added.
+        passed = placed.select("v", (F.sum("x").over(Window.partitionBy("g")) - F.col("x")).alias("c"))
+        inflow = passed.groupBy("v").agg(F.sum("c").alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
         updated = _persisted(
             scores.select("v", "weight", F.col("score").alias("before"))
