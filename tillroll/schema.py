@@ -4,7 +4,7 @@ One ``TableSpec`` per table holds the column types in file order and every
 declared rule: primary key, unique columns, foreign keys, required columns,
 text length limits, value lists, ranges and column defaults. Readers, the
 validation jobs and ``apply_defaults`` all work from these specs, so the
-declared contract lives in one place.
+declared rules live in one place.
 """
 
 from __future__ import annotations
