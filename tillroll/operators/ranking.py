@@ -222,6 +222,8 @@ def dense_positions(
             F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
+    # ``offsets`` has one row per range, at most ``buckets`` rows, whatever
+    # the data size, so broadcasting it is always safe.
     return (
         local.join(offsets.hint("broadcast"), "_bucket")
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
