@@ -98,3 +98,37 @@ def test_approx_days_to_ship_within_bound(spark, sf001):
         values = by_status[r.status]
         assert r.orders == len(values)
         assert _rank_ok(values, r.p50_days, 0.5) and _rank_ok(values, r.p90_days, 0.9)
+
+
+def _brute_pairs(baskets, min_orders):
+    counts = {}
+    for products in baskets.values():
+        items = sorted(set(products))
+        for i, a in enumerate(items):
+            for b in items[i + 1 :]:
+                counts[(a, b)] = counts.get((a, b), 0) + 1
+    return {k: v for k, v in counts.items() if v >= min_orders}
+
+
+@pytest.mark.parametrize("big_baskets", [2, 6])
+def test_frequent_pairs_with_big_baskets_match_brute_force(spark, big_baskets):
+    # Made-up baskets: many small ones and a few holding every product; with
+    # basket_limit 3 the big ones go through the membership join (fewer big
+    # baskets than the threshold) or are paired too (as many or more).
+    baskets = {o: [o % 7 + 1, (o * 3) % 7 + 1, (o * 5) % 11 + 1] for o in range(1, 121)}
+    for o in range(1000, 1000 + big_baskets):
+        baskets[o] = list(range(1, 12))
+    baskets[2000] = [1, 1, 2]  # a repeated line counts once
+    headers = spark.createDataFrame([(o, "Delivered") for o in baskets] + [(3000, "Cancelled")], "order_id long, status string")
+    items = [(i, o, p) for i, (o, p) in enumerate(((o, p) for o, ps in baskets.items() for p in ps), 1)]
+    items.append((99999, 3000, 1))
+    frames = {
+        "order_headers": headers,
+        "order_items": spark.createDataFrame(items, "item_id long, order_id long, product_id long"),
+    }
+    want = _brute_pairs(baskets, 5)
+    got = {
+        (r.product_a, r.product_b): r.orders
+        for r in insights.frequent_product_pairs(spark, frames, min_orders=5, basket_limit=3).collect()
+    }
+    assert got == want
