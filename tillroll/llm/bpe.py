@@ -131,23 +131,24 @@ def _loaded(serialized: str) -> ByteBPE:
     return ByteBPE(serialized)
 
 
-def encode(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` and ``token_ends`` (characters begun by each token's end).
+def encode(docs: DataFrame, ranks: str, text: str = "text", ends: bool = False) -> DataFrame:
+    """Add ``token_ids`` and, with ``ends``, ``token_ends``: the characters begun by each token's end.
 
     NULL and empty texts get empty lists. Columns of these names are replaced.
     ``ranks`` is a rank file that the driver can read.
     """
     serialized = docs.sparkSession.sparkContext.broadcast(tokenizer_json(ranks))
-    kept = docs.drop("token_ids", "token_ends")
-    schema = kept.select("*", F.array().cast("array<int>").alias("token_ids"), F.array().cast("array<int>").alias("token_ends")).schema
+    new = ["token_ids", "token_ends"][: 1 + ends]
+    kept = docs.drop(*new)
+    schema = kept.select("*", *[F.lit(None).cast("array<int>").alias(name) for name in new]).schema
 
     def run(batches):
         bpe = _loaded(serialized.value)
         for block in text_blocks(batches, text):
             ids = [bpe.encode(t or "") for t in block.rows[text].to_pylist()]
-            ends = [bpe.char_ends(x) if x else [] for x in ids]
-            new = [pa.array(ids, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([*block.rows.columns, *new], names=[*block.rows.schema.names, "token_ids", "token_ends"])
+            lists = [ids, [bpe.char_ends(x) if x else [] for x in ids]] if ends else [ids]
+            columns = [pa.array(x, pa.list_(pa.int32())) for x in lists]
+            yield pa.RecordBatch.from_arrays([*block.rows.columns, *columns], names=[*block.rows.schema.names, *new])
 
     return kept.mapInArrow(run, schema)
 
