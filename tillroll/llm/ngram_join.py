@@ -5,8 +5,8 @@ shingles is at least 0.75. The join works on groups instead of pairs:
 
 1. Documents with equal sets are one from here on. A document that shares too
    few of its smallest shingle hashes with any other has no link and is done.
-2. The others are put into small groups of similar documents, by their smallest
-   hash. The token-group matrix holds which shingles occur in which group.
+2. The others are put into small groups of similar documents, those that share
+   most of these hashes with one document. The token-group matrix holds which shingles occur in which group.
 3. Linked documents share one of their rarest shingles, so each document is
    taken to the groups that hold one of its own. There the union of the group's
    shingles bounds its overlap with every member; only where that bound is high
@@ -14,7 +14,7 @@ shingles is at least 0.75. The join works on groups instead of pairs:
 4. Connected documents form a component, named by its smallest id.
 
 No step lists the pairs of a group. Only documents without a link below 0.75 in
-sight are left out in step 1: for linked ones the chance is under 1e-12.
+sight are left out in step 1: for linked ones the chance is under 1e-9.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.prefilter import likely_rows
 from tillroll.llm.text_arrays import LOWER, SpanHasher, mixed, text_blocks, word_hashes, word_windows, words
 from tillroll.operators.graph import connected_components
 
@@ -31,7 +32,7 @@ SHINGLE = 5
 #: Documents are linked from this percentage of common shingles on.
 PERCENT = 75
 #: Hashes kept of each document to see whether it has a partner at all.
-SAMPLE = 48
+SAMPLE = 32
 #: Shingles that are known to be frequent and looked up last; a fixed number for any corpus.
 FREQUENT = 100_000
 #: Members of a group, and documents compared with it at once.
@@ -72,20 +73,24 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def _with_partners(distinct: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Documents that may have a link, with their smallest hash; and the most frequent shingles, rarest first."""
-    tokens = distinct.select("doc_id", F.explode("sample").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    """``doc_id, leader`` of documents that may have a link; and the most frequent shingles, rarest first.
+
+    The leader is the smallest id that most of the document's shared hashes lead to.
+    """
+    tokens = distinct.select("doc_id", F.explode("sample").alias("token"), F.size("sample").alias("size"))
+    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held"), F.min("doc_id").alias("leader")).where("held > 1").checkpoint()
     frequent = counts.where("held > 8").orderBy(F.desc("held"), "token").limit(FREQUENT).select("token").toArrow()
-    shared = tokens.join(counts.select("token"), "token").groupBy("doc_id").agg(F.count(F.lit(1)).alias("shared"))
-    found = distinct.join(shared, "doc_id").where(F.col("shared") >= F.size("sample") / 4)
-    return found.select("doc_id", F.get("sample", F.lit(0)).alias("least")).checkpoint(), frequent["token"].to_numpy()[::-1].view(np.uint64)
+    shared = tokens.join(counts.drop("held"), "token").groupBy("doc_id", "size", "leader").agg(F.count(F.lit(1)).alias("n"))
+    found = shared.groupBy("doc_id", "size").agg(F.sum("n").alias("shared"), F.max(F.struct("n", -F.col("leader"))).alias("most"))
+    found = found.where(F.col("shared") >= F.col("size") / 4).select("doc_id", (-F.col("most.col2")).alias("leader"))
+    return found.checkpoint(), frequent["token"].to_numpy()[::-1].view(np.uint64)
 
 
 def _grouped(found: DataFrame) -> DataFrame:
-    """``doc_id, group``: documents with the same smallest hash, at most about `GROUP` of them."""
-    sizes = found.groupBy("least").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts"))
+    """``doc_id, group``: documents with the same leader, at most about `GROUP` of them."""
+    sizes = found.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    return found.join(sizes, "least").select("doc_id", F.xxhash64("least", part).alias("group"))
+    return found.join(sizes, "leader").select("doc_id", F.xxhash64("leader", part).alias("group"))
 
 
 def _token_sets(docs: DataFrame, groups: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -106,7 +111,7 @@ def _token_sets(docs: DataFrame, groups: DataFrame, frequent: np.ndarray) -> Dat
                 [block.rows["doc_id"], block.rows["group"], _lists(sets), _lists(rare)], names=["doc_id", "group", "tokens", "rare"]
             )
 
-    rows = docs.select("doc_id", "text").join(groups, "doc_id")
+    rows = likely_rows(docs.select("doc_id", "text"), groups, "doc_id").join(groups, "doc_id")
     return rows.mapInArrow(run, "doc_id bigint, group bigint, tokens array<bigint>, rare array<bigint>")
 
 
@@ -163,9 +168,10 @@ def _links(sets: DataFrame) -> DataFrame:
         .join(sets.select("doc_id", "tokens"), "doc_id")
         .select("host", "sitting", "doc_id", F.lit(False).alias("member"), "tokens")
     )
+    several = sets.groupBy(F.col("group").alias("host")).agg(F.count(F.lit(1)).alias("members"))
     members = (
         sets.select(F.col("group").alias("host"), "doc_id", "tokens")
-        .join(sittings, "host", "left")
+        .join(several.join(sittings, "host", "left").where("members > 1 or sittings is not null"), "host")
         .select("host", F.explode(F.sequence(F.lit(0), F.coalesce("sittings", F.lit(1)) - 1)).alias("sitting"), "doc_id", F.lit(True).alias("member"), "tokens")
     )
 

@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.prefilter import likely_rows
 from tillroll.llm.text_arrays import SpanHasher, TextBlock, byte_values, mixed, text_blocks, word_hashes, words
 from tillroll.session import checkpoint_dir
 
@@ -75,7 +76,7 @@ def recompressed(values: np.ndarray, first: np.ndarray, rounds: int = 4) -> Symb
     return Symbols(names, low, high)
 
 
-def smaller_substrings(values: np.ndarray, first: np.ndarray, rounds: int = 3) -> Symbols:
+def smaller_substrings(values: np.ndarray, first: np.ndarray, rounds: int = 2) -> Symbols:
     """Name the substrings between leftmost-smaller suffixes; their names are the text of the next round.
 
     A suffix is smaller (or larger) than the one after it; leftmost-smaller ones
@@ -142,10 +143,11 @@ WORDS = Unit(35, (35, 1), recompressed, True)
 BYTES = Unit(400, (128, 12, 1), smaller_substrings, False)
 
 
-def _owned(symbols: Symbols, first: np.ndarray, window: int):
+def _owned(symbols: Symbols, values: np.ndarray, first: np.ndarray, window: int):
     """Runs of window starts with one owner: ``(text, start, stop, place of the owner)``.
 
-    A window without a whole symbol owns itself.
+    A window without a whole symbol owns itself, or shares its last equal
+    neighbour: that happens in long repetitions.
     """
     n = int(first[-1])
     count = lambda places: np.cumsum(np.bincount(np.clip(places, 0, n + 1), minlength=n + 2))
@@ -158,19 +160,30 @@ def _owned(symbols: Symbols, first: np.ndarray, window: int):
     new = np.ones(len(start), bool)
     new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | (text[1:] != text[:-1]) | (a[1:] == b[1:])
     at = np.flatnonzero(new)
-    a, b, owner = a[at], b[at], start[at].copy()
+    a, b, best = a[at], b[at], np.full(len(at), -1)
     level = np.arange(len(symbols.names))
     width = 1
     while (b - a >= width).any():  # smallest name of each range, from two overlapping power-of-two ranges
         mine = (b - a >= width) & (b - a < 2 * width)
         left, right = level[a[mine]], level[b[mine] - width]
-        best = np.where(symbols.names[left] <= symbols.names[right], left, right)
-        owner[mine] = symbols.low[best]
+        best[mine] = np.where(symbols.names[left] <= symbols.names[right], left, right)
         left, right = level[:-width], level[width:]
         level = np.where(symbols.names[left] <= symbols.names[right], left, right)
         width *= 2
-    stop = np.append(at[1:], len(start))
-    return text[at], start[at], start[at] + stop - at, owner
+    text, start, stop = text[at], start[at], start[at] + np.diff(np.append(at, len(start)))
+    alone = np.flatnonzero(best < 0)
+    content = np.zeros(len(at), np.uint64)
+    content[alone] = SpanHasher(values).spans(start[alone], start[alone] + window)
+    new = np.ones(len(at), bool)
+    new[1:] = (best[1:] != best[:-1]) | (text[1:] != text[:-1]) | (content[1:] != content[:-1])
+    # The last of equal neighbours is a piece of its own, so that they are seen to repeat each other.
+    new |= (best < 0) & np.append(new[1:], True)
+    at = np.flatnonzero(new)
+    stop = stop[np.append(at[1:], len(new)) - 1] if len(at) else stop
+    owner = stop - 1
+    owned = best[at] >= 0
+    owner[owned] = symbols.low[best[at][owned]]
+    return text[at], start[at], stop, owner
 
 
 def _cut(start: np.ndarray, stop: np.ndarray, owner: np.ndarray, step: int):
@@ -205,7 +218,8 @@ def _all_pieces(docs: DataFrame, unit: Unit) -> DataFrame:
             found, first = unit.bounds(block)
             if not first[-1]:
                 continue
-            owned = _owned(unit.parse(unit.values(block, found, 3), first), first, unit.window)
+            values = unit.values(block, found, 3)
+            owned = _owned(unit.parse(values, first), values, first, unit.window)
             yield _pieces(block, unit, unit.steps[0], found, first, *owned, np.ones(len(owned[0]), np.int32))
 
     return docs.mapInArrow(run, PIECES)
@@ -257,7 +271,8 @@ def repeated_windows(docs: DataFrame, unit: Unit) -> tuple[DataFrame, DataFrame]
     pieces = _all_pieces(docs, unit)
     cores = pieces.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
     pieces = _stored(pieces.join(cores, "core"), folder, "pieces-0")
-    shared = _stored(docs.join(pieces.select("doc_id").distinct(), "doc_id"), folder, "texts")
+    ids = pieces.select("doc_id").distinct()
+    shared = _stored(likely_rows(docs, ids, "doc_id").join(ids, "doc_id"), folder, "texts")
     found = None
     for i, step in enumerate(unit.steps):
         repeated, unclear = _judge(pieces)
