@@ -7,9 +7,9 @@ shingles is at least 0.75. The join works on groups instead of pairs:
    few of its smallest shingle hashes with any other has no link and is done.
 2. The others are put into small groups of similar documents, those that share
    most of these hashes with one document. The token-group matrix holds which shingles occur in which group.
-3. Linked documents share one of their rarest shingles, so each document is
-   taken to the groups that hold one of its own, if enough of its smallest
-   hashes occur there too. There the union of the group's
+3. Linked documents share one of their rarest shingles, so groups are paired
+   that have one in common. Each document is taken from its own group to the
+   paired ones where enough of its smallest hashes occur. There the union of the group's
    shingles bounds its overlap with every member; only where that bound is high
    enough are the members compared one by one.
 4. Connected documents form a component, named by its smallest id.
@@ -156,15 +156,12 @@ def compare(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray]) -> np.n
 
 def _links(sets: DataFrame) -> DataFrame:
     """``doc_id, linked``: each document's smallest linked id in every group that it was compared in."""
-    tokens = sets.select("doc_id", "group", F.explode("rare").alias("token"))
-    matrix = tokens.groupBy("token", "group").agg(F.count(F.lit(1)).alias("n"))
-    several = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").select("token")
-    matrix = matrix.join(several, "token").select("token", F.col("group").alias("host"))
-    visits = tokens.join(matrix, "token").where(F.col("group") != F.col("host")).select("doc_id", "host").distinct()
+    matrix = sets.select("group", F.explode("rare").alias("token")).distinct()
+    pairs = matrix.join(matrix.withColumnRenamed("group", "host"), "token").where(F.col("group") != F.col("host"))
     # The smallest hashes bound the overlap of a document with a group before any whole set is sent there.
     least = sets.select("doc_id", "group", F.slice("tokens", 1, SAMPLE).alias("sample"))
     unions = least.groupBy(F.col("group").alias("host")).agg(F.array_distinct(F.flatten(F.collect_list("sample"))).alias("union"))
-    bounded = visits.join(least.drop("group"), "doc_id").join(unions, "host")
+    bounded = pairs.select("group", "host").distinct().join(least, "group").join(unions, "host")
     visits = bounded.where(F.size(F.array_intersect("sample", "union")) >= F.size("sample") / 4).select("doc_id", "host").checkpoint()
     # A host with many guests sees them in several sittings, each with all members.
     sittings = visits.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GUESTS).cast("int").alias("sittings"))
