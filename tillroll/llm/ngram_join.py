@@ -37,7 +37,7 @@ SAMPLE = 32
 #: Shingles that are known to be frequent and looked up last; a fixed number for any corpus.
 FREQUENT = 100_000
 #: Members of a group, and documents compared with it at once.
-GROUP, GUESTS = 128, 256
+GROUP, GUESTS = 256, 256
 
 
 def shingle_sets(block) -> list[np.ndarray]:
