@@ -205,9 +205,11 @@ def ltv_by_tier_of(sales: DataFrame) -> DataFrame:
         ["min_ltv", "q1", "median", "q3", "max_ltv"],
         by=["loyalty_tier"],
     )
-    return q.select(
-        "loyalty_tier",
-        F.col("count").cast("bigint").alias("customers"),
+    # Customers without a priced line have no quantile value but count.
+    tiers = per_customer.groupBy(F.col("loyalty_tier").alias("_tier")).agg(F.count(F.lit(1)).alias("customers"))
+    return tiers.join(q, F.col("_tier").eqNullSafe(F.col("loyalty_tier")), "left").select(
+        F.col("_tier").alias("loyalty_tier"),
+        F.col("customers").cast("bigint"),
         *[as_money(F.col(c)).alias(c) for c in ["min_ltv", "q1", "median", "q3", "max_ltv"]],
     )
 

@@ -190,25 +190,28 @@ def quarantine_and_store(spark: SparkSession, source: Source, out: str) -> int:
 STAGES = ["load", "validate", "quarantine", "publish", "export", "dashboards"]
 
 
-def _marker(work: str, stage: str) -> str:
-    return f"{work.rstrip('/')}/_stages/{stage}.json"
-
-
-def _finished(spark: SparkSession, work: str, stage: str) -> int | None:
+def _finished(spark: SparkSession, marker: str) -> int | None:
     try:
-        rows = spark.read.json(_marker(work, stage)).collect()
+        rows = spark.read.json(marker).collect()
     except AnalysisException:
         return None
     return int(rows[0]["outputs"]) if rows else None
 
 
+def _mark(spark: SparkSession, marker: str, stage: str, outputs: int) -> None:
+    row = spark.createDataFrame([(stage, outputs)], "stage string, outputs bigint")
+    row.coalesce(1).write.mode("overwrite").json(marker)
+
+
 def refresh_all(spark: SparkSession, csv_folder: str, work: str, stop_after: str | None = None, **filters) -> DataFrame:
     """Nightly run: load, validate, quarantine, publish, export, refresh dashboards.
 
     Outputs go under ``work`` (``tables``, ``checks``, ``reports``,
     ``exports``, ``dashboards``). A stage's marker is written only after all
     its outputs are; a restarted run skips marked stages and redoes the rest,
-    and since every output is replaced whole nothing is doubled or lost.
+    and since every output is replaced whole nothing is doubled or lost. Once
+    all stages are done, the next call is a new run and does all of them again.
+    A table that fails to load fails the run.
     ``stop_after`` ends the run after that stage (used to exercise restarts).
     """
     base = work.rstrip("/")
@@ -216,6 +219,9 @@ def refresh_all(spark: SparkSession, csv_folder: str, work: str, stop_after: str
 
     def load() -> int:
         status = load_retail_tables(spark, csv_folder, tables).collect()
+        failed = [r["table"] for r in status if r["status"] == "failed"]
+        if failed:
+            raise ValueError(f"tables failed to load: {', '.join(failed)}")
         return sum(1 for r in status if r["status"] == "loaded")
 
     stages: dict[str, Callable[[], int]] = {
@@ -228,11 +234,14 @@ def refresh_all(spark: SparkSession, csv_folder: str, work: str, stop_after: str
     }
     rows = []
     failed = False
+    runs = f"{base}/_stages/runs.json"
+    run = _finished(spark, runs) or 0
     for stage in STAGES:
+        marker = f"{base}/_stages/{run}/{stage}.json"
         if failed:
             rows.append((stage, "failed", 0))
             continue
-        done = _finished(spark, work, stage)
+        done = _finished(spark, marker)
         if done is None:
             try:
                 done = stages[stage]()
@@ -240,10 +249,10 @@ def refresh_all(spark: SparkSession, csv_folder: str, work: str, stop_after: str
                 failed = True
                 rows.append((stage, "failed", 0))
                 continue
-            spark.createDataFrame([(stage, done)], "stage string, outputs bigint").coalesce(1).write.mode(
-                "overwrite"
-            ).json(_marker(work, stage))
+            _mark(spark, marker, stage, done)
         rows.append((stage, "done", done))
         if stop_after == stage:
             break
+    if [r[1] for r in rows] == ["done"] * len(STAGES):
+        _mark(spark, runs, "all", run + 1)
     return _status(spark, rows, "stage string, status string, outputs bigint")

@@ -323,16 +323,3 @@ def quarantine_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     t = as_tables(spark, source)
     items = unique_items(t["order_items"], ["product_id", "quantity", "line_total", "line_cost"])
     return classify_lines(items, t["order_headers"], t["products"])
-
-
-def write_quarantine(lines: DataFrame, clean_path: str, quarantine_path: str) -> tuple[int, int]:
-    """Write clean and quarantined lines as two parquet tables, replacing earlier ones.
-
-    The classification is computed once into a checkpoint so both outputs come
-    from the same rows. Returns the row counts written.
-    """
-    fixed = lines.checkpoint()
-    fixed.where(F.col("state") == "clean").write.mode("overwrite").parquet(clean_path)
-    fixed.where(F.col("state") != "clean").write.mode("overwrite").parquet(quarantine_path)
-    counts = {r["state"]: r["n"] for r in fixed.groupBy("state").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return counts.get("clean", 0), counts.get("quarantined", 0)

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import as_money
 from tillroll.operators.lines import order_lines
+from tillroll.session import materialize
 from tillroll.sources import Source, as_tables
+from tillroll.sources.files import path_exists
 
 DAILY_COLUMNS = ["order_date", "product_id", "lines", "units", "revenue", "profit"]
 
@@ -49,14 +51,25 @@ def daily_sales(spark: SparkSession, source: Source, days: Iterable[datetime.dat
 def upsert_daily_sales(
     spark: SparkSession, source: Source, store: str, days: Iterable[datetime.date | str] | None = None
 ) -> DataFrame:
-    """Recompute ``days`` (all when None) and replace their partitions in ``store``."""
-    fresh = daily_sales(spark, source, days)
+    """Recompute ``days`` (all when None) and replace their partitions in ``store``.
+
+    A day that has no sales any more is left with an empty partition.
+    """
+    days = None if days is None else list(days)
+    fresh = materialize(daily_sales(spark, source, days))
+    sold = {str(r[0]) for r in fresh.select("order_date").distinct().collect()}
+    stored = set()
+    if path_exists(spark, store):
+        stored = {str(r[0]) for r in spark.read.parquet(store).select("order_date").distinct().collect()}
+    emptied = (stored if days is None else stored & {str(d) for d in days}) - sold - {"None"}
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         fresh.repartition("order_date").write.mode("overwrite").partitionBy("order_date").parquet(store)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for day in sorted(emptied):
+        fresh.drop("order_date").limit(0).write.mode("overwrite").parquet(f"{store.rstrip('/')}/order_date={day}")
     return read_daily_sales(spark, store)
 
 

@@ -31,13 +31,10 @@ from tillroll.schema import SPECS
 from tillroll.sources import Source, as_tables
 
 
-def arrivals(spark: SparkSession, landing: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of ``table`` rows from parquet files arriving in ``landing``."""
-    return (
-        spark.readStream.schema(SPECS[table].struct)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def arrivals(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of ``table`` rows from parquet files arriving in ``landing``, all waiting files at once by default."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SPECS[table].struct).options(**limit).parquet(landing)
 
 
 def _replace_each_batch(df: DataFrame, target: str, checkpoint: str, mode: str = "complete") -> None:
@@ -54,22 +51,8 @@ def _replace_each_batch(df: DataFrame, target: str, checkpoint: str, mode: str =
     query.awaitTermination()
 
 
-def _append_per_batch(df: DataFrame, target: str, checkpoint: str) -> None:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-
-    query = (
-        df.writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
 def stream_monthly_revenue(
-    spark: SparkSession, landing: str, source: Source, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, source: Source, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Live revenue, profit and distinct orders per order month, kept current as lines arrive."""
     t = as_tables(spark, source)
@@ -105,7 +88,7 @@ def monthly_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_category_revenue(
-    spark: SparkSession, landing: str, source: Source, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, source: Source, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Live revenue, profit, floored margin, orders and units per category, kept current."""
     t = as_tables(spark, source)
@@ -156,7 +139,7 @@ def category_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_line_quarantine(
-    spark: SparkSession, landing: str, source: Source, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, source: Source, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Route each arriving line once to the clean or the quarantine table with its reasons."""
     t = as_tables(spark, source)
@@ -191,7 +174,7 @@ def quarantine_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_status_counts(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Distinct orders and shipped orders per status as order headers arrive."""
     headers = arrivals(spark, landing, "order_headers", files_per_batch).dropDuplicates(["order_id"])
