@@ -73,6 +73,21 @@ def test_repeats_equal_those_of_all_windows(docs, unit):
         assert (r.n_units - r.n_removed, r.kept_sha256) == (len(left), hashlib.sha256(plain).hexdigest())
 
 
+def test_passages_at_the_very_start_are_found(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join(str(rng.random()) for _ in range(n))
+    starts = [words(WORDS.window) for _ in range(40)]
+    texts = [f"{p} {words(9)}" for p in starts] + [f"{words(9)} {p}" for p in starts]
+    records = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(records)
+    spark.conf.set(records, "1")  # each text is looked at alone
+    try:
+        found = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), WORDS).collect()
+    finally:
+        spark.conf.set(records, before)
+    assert {r.n_removed for r in found} == {WORDS.window}
+
+
 def test_ids_equal_those_of_another_library_and_decode_to_the_text(docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -104,7 +104,11 @@ def smaller_substrings(values: np.ndarray, first: np.ndarray, rounds: int = 2) -
 
 @dataclass(frozen=True)
 class Unit:
-    """What windows are made of, and how finely pieces are cut in each look; the last is 1."""
+    """What windows are made of, and how finely pieces are cut in each look; the last is 1.
+
+    A core has ``window - step + 1`` units, so the first step must leave enough
+    of them to tell passages apart.
+    """
 
     window: int
     steps: tuple[int, ...]
@@ -151,7 +155,8 @@ def _owned(symbols: Symbols, values: np.ndarray, first: np.ndarray, window: int)
     """
     n = int(first[-1])
     count = lambda places: np.cumsum(np.bincount(np.clip(places, 0, n + 1), minlength=n + 2))
-    from_, to = np.insert(count(symbols.low), 0, 0), count(symbols.high)
+    # Surroundings may begin before the first text: no window sees such a symbol.
+    from_, to = count(symbols.low + 1), count(symbols.high)
     lengths = np.maximum(np.diff(first) - window + 1, 0)
     text = np.repeat(np.arange(len(lengths)), lengths)
     start = first[text] + np.arange(len(text)) - (np.cumsum(lengths) - lengths)[text]
