@@ -143,7 +143,7 @@ class Unit:
         return [hashlib.sha256(rest[i:j]).hexdigest() for i, j in zip(ends, ends[1:], strict=False)]
 
 
-WORDS = Unit(35, (35, 1), recompressed, True)
+WORDS = Unit(35, (16, 4, 1), recompressed, True)
 BYTES = Unit(400, (128, 12, 1), smaller_substrings, False)
 
 
