@@ -112,12 +112,11 @@ def _brute_pairs(baskets, min_orders):
 
 @pytest.mark.parametrize("big_baskets", [2, 6])
 def test_frequent_pairs_with_big_baskets_match_brute_force(spark, big_baskets):
-    # Made-up baskets: many small ones and a few holding every product; with
-    # basket_limit 3 the big ones go through the membership join (fewer big
-    # baskets than the threshold) or are paired too (as many or more).
+    # Made-up baskets: many small ones and a few with every product, fewer or
+    # more of them than the threshold; chunks of 3 products deal them into parts.
     baskets = {o: [o % 7 + 1, (o * 3) % 7 + 1, (o * 5) % 11 + 1] for o in range(1, 121)}
     for o in range(1000, 1000 + big_baskets):
-        baskets[o] = list(range(1, 12))
+        baskets[o] = list(range(1, 150))
     baskets[2000] = [1, 1, 2]  # a repeated line counts once
     headers = spark.createDataFrame([(o, "Delivered") for o in baskets] + [(3000, "Cancelled")], "order_id long, status string")
     items = [(i, o, p) for i, (o, p) in enumerate(((o, p) for o, ps in baskets.items() for p in ps), 1)]
@@ -129,6 +128,6 @@ def test_frequent_pairs_with_big_baskets_match_brute_force(spark, big_baskets):
     want = _brute_pairs(baskets, 5)
     got = {
         (r.product_a, r.product_b): r.orders
-        for r in insights.frequent_product_pairs(spark, frames, min_orders=5, basket_limit=3).collect()
+        for r in insights.frequent_product_pairs(spark, frames, min_orders=5, chunk=3).collect()
     }
     assert got == want

@@ -20,6 +20,7 @@ from tillroll.operators.lines import order_lines, per_order, unique_orders
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.ranking import value_ranks
 from tillroll.plans import sales
+from tillroll.session import materialize
 from tillroll.sources import Source, as_tables
 
 
@@ -318,60 +319,40 @@ def fulfilment_lag_percentiles(spark: SparkSession, source: Source) -> DataFrame
     ).orderBy("year_month")
 
 
-def _pairs_in(baskets: DataFrame) -> DataFrame:
-    """``(order_id, product_a, product_b)`` for every two products of one basket, ``a < b``."""
-    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
-    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
-    return a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+def _pairs_in(baskets: DataFrame, chunk: int) -> DataFrame:
+    """``product_a, product_b`` for every two products of one basket, ``a < b``.
 
+    A basket is dealt into as many parts as it has times ``chunk`` products.
+    Each product is the first of its pairs in one part and the second in all,
+    so the pairs of a huge basket are spread over many tasks.
+    """
+    parts = baskets.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("parts"))
+    dealt = baskets.join(parts, "order_id")
+    first = dealt.select(
+        "order_id", F.pmod(F.xxhash64("product_id"), F.col("parts")).cast("int").alias("part"), F.col("product_id").alias("product_a")
+    )
+    second = dealt.select(
+        "order_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("product_id").alias("product_b")
+    )
+    return first.join(second, ["order_id", "part"]).where(F.col("product_a") < F.col("product_b")).select("product_a", "product_b")
 
-def frequent_product_pairs(
-    spark: SparkSession, source: Source, min_orders: int = 20, basket_limit: int = 64
-) -> DataFrame:
+
+def frequent_product_pairs(spark: SparkSession, source: Source, min_orders: int = 20, chunk: int = 64) -> DataFrame:
     """Pairs of products bought together in at least ``min_orders`` live orders.
 
     A pair can only reach the threshold if both products do, so baskets are
     first reduced to products that appear in ``min_orders`` orders or more.
-    Pairs are formed inside baskets of at most ``basket_limit`` such products,
-    so no task lists the pairs of one huge basket. Counts from the ``G``
-    bigger baskets are added by joining memberships instead: when
-    ``G < min_orders`` a pair needs at least ``min_orders - G`` small baskets,
-    so only those candidates are looked up in the big baskets. When there
-    are ``min_orders`` or more big baskets, pairs may qualify through them
-    alone (and the result may then be as large as their pairs), so their
-    pairs are formed as well.
+    ``chunk`` is how many products of a basket a task pairs with the others at
+    a time; it does not change the result.
     """
     t = as_tables(spark, source)
-    baskets = order_lines(t, ("product_id",)).select("order_id", "product_id").distinct()
+    baskets = materialize(order_lines(t, ("product_id",)).select("order_id", "product_id").distinct())
     total_orders = baskets.select(F.count_distinct("order_id")).scalar()
     frequent = (
         baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
     ).select("product_id")
     kept = baskets.join(frequent, "product_id", "left_semi")
-    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
-    sized = kept.join(sizes, "order_id")
-    small = sized.where(F.col("_k") <= basket_limit).select("order_id", "product_id")
-    big = sized.where(F.col("_k") > basket_limit).select("order_id", "product_id")
-    big_orders = big.select("order_id").distinct().count()
-    pair_keys = ["product_a", "product_b"]
-    if big_orders >= min_orders:
-        counted = _pairs_in(small.unionByName(big)).groupBy(*pair_keys).agg(F.count(F.lit(1)).alias("orders"))
-    else:
-        counted = _pairs_in(small).groupBy(*pair_keys).agg(F.count(F.lit(1)).alias("orders"))
-        if big_orders:
-            candidates = counted.where(F.col("orders") >= min_orders - big_orders)
-            in_a = big.select("order_id", F.col("product_id").alias("product_a"))
-            in_b = big.select("order_id", F.col("product_id").alias("product_b"))
-            shared = (
-                candidates.select(*pair_keys)
-                .join(in_a, "product_a")
-                .join(in_b, ["order_id", "product_b"], "left_semi")
-                .groupBy(*pair_keys)
-                .agg(F.count(F.lit(1)).alias("_big"))
-            )
-            counted = candidates.join(shared, pair_keys, "left").select(
-                *pair_keys, (F.col("orders") + F.coalesce(F.col("_big"), F.lit(0))).alias("orders")
-            )
+    counted = _pairs_in(kept, chunk).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
     return counted.where(F.col("orders") >= min_orders).select(
         "product_a",
         "product_b",
