@@ -7,6 +7,7 @@ import re
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, decontamination, fingerprints, language_id, ngram_join, quality_rules, quotations, surrogates
 from tillroll.llm.repeated_passages import BYTES, WORDS, remove_repeats
@@ -140,6 +141,22 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert [new[len(names) + k].text for k in range(3)] == texts[-3:]
 
 
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [  # made-up people and numbers
+        ("Dear Maria Garcia, dear Giovanni Rossi", ["Maria Garcia", "Giovanni Rossi"]),
+        ("Yesterday John McDonald met John Q. Smith", ["John McDonald", "John Q. Smith"]),
+        ("Then Siobhan O'Brien's aunt Anna-Lena de la Cruz", ["Siobhan O'Brien", "Anna-Lena de la Cruz"]),
+        ("Maria Elena Garcia of New York", ["Maria Elena Garcia"]),
+        ("Пишет Оксана Коваленко", ["Оксана Коваленко"]),
+        ("Marianna Trench, The Annals", []),
+    ],
+)
+def test_personal_data_is_found_whole_and_alone(spark, text, found):
+    row = spark.createDataFrame([(text,)], "text string").select(surrogates.entities(F.col("text")).alias("found")).first()
+    assert row.found == found
+
+
 def test_languages_and_quality_are_learned(spark):
     rng = random.Random(3)
     say = lambda parts: " ".join("".join(rng.choices(parts, k=2)) for _ in range(60))
