@@ -150,6 +150,12 @@ def test_surrogates_are_consistent_and_distinct(spark):
         ("Maria Elena Garcia of New York", ["Maria Elena Garcia"]),
         ("Пишет Оксана Коваленко", ["Оксана Коваленко"]),
         ("Marianna Trench, The Annals", []),
+        ("+1 (826) 555-4081 190.137.223.204", ["+1 (826) 555-4081", "190.137.223.204"]),
+        ("card 4283648832092189 20 times", ["4283648832092189"]),
+        ("card 4283 6488 3209 2189 20 times", ["4283 6488 3209 2189"]),
+        ("+49 30 12345678 20 times, +33 1 23 45 67 89 20 times", ["+49 30 12345678", "+33 1 23 45 67 89"]),
+        ("020 7946 0958 190.137.223.204", ["020 7946 0958", "190.137.223.204"]),
+        ("20 826-555-4081, 123-45-6789 on 2024-01-15 10:30", ["826-555-4081", "123-45-6789"]),
     ],
 )
 def test_personal_data_is_found_whole_and_alone(spark, text, found):
