@@ -187,6 +187,22 @@ def test_replies_stand_behind_what_they_quote(spark):
     assert len(found) == len(messages)
 
 
+def test_parts_of_messages_lead_to_them(spark):
+    first, second = "The plan is ready. Shall we start?\n\nThe budget is not.\nWho signs it?", "I can sign.\nAsk Ben as well."
+    replies = [  # made-up chat turns, each with the turn it answers
+        ("> The budget is not.\n> Who signs it?\nMe", 0),
+        ("> shall we  start?\nYes", 0),
+        ("> The plan is ready. Shall we start?\nYes\n\n> Who signs it?\nBen", 0),
+        ("> The budget\n> is not. Who signs it?\nBen", 0),
+        ("> Who signs it?\nI do\n> Ask Ben as well.\nI will", 1),
+        ("> Words that nobody wrote\n>> I can sign.\nGood", 1),
+        ("> Words that nobody wrote\nGood", None),
+    ]
+    rows = [(c, t, "user", text) for c, (reply, _) in enumerate(replies) for t, text in enumerate([first, second, reply])]
+    found = quotations.conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).where("turn = 2")
+    assert {r.conv_id: r.reply_to for r in found.collect()} == {c: to for c, (_, to) in enumerate(replies)}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert ngram_join.similar_groups(empty).count() == 0

@@ -1,8 +1,10 @@
 """Conversations from messages that quote what they answer.
 
-Quoted lines begin with one ``>`` per level. The passage quoted at the first
-level is the message answered; it is found by a hash of its text without case,
-spacing and quotes. Replies are then ordered behind what they answer.
+Quoted lines begin with one ``>`` per level. Each passage quoted in one piece
+is looked up in what others wrote before: as a whole, and by its paragraphs,
+lines and sentences, all by hashes of their text without case and spacing. So
+parts of a message, answers between quotes and quotes from several messages are
+found too. Replies are then ordered behind what they answer.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ _MARKS = r"^\s*(?:>\s*)+"
 
 def quote_level(line: Column) -> Column:
     """How many quote marks a line begins with."""
-    return F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"\s", ""))
+    marks = F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"\s", ""))
+    return F.when(F.contains(line, F.lit(">")), marks).otherwise(F.when(line.isNotNull(), 0))
 
 
 def at_level(text: Column, level: int) -> Column:
@@ -24,24 +27,59 @@ def at_level(text: Column, level: int) -> Column:
     return F.btrim(F.array_join(F.transform(lines, lambda line: F.regexp_replace(line, _MARKS, "")), "\n"), F.lit(" \n"))
 
 
-def passage_key(text: Column) -> Column:
-    """Digest of a passage that ignores case and spacing; NULL for one without words."""
-    plain = F.btrim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    return F.when(plain != "", F.sha2(plain.cast("binary"), 256))
+def passages(text: Column) -> Column:
+    """Lines of the same level that follow each other, as ``level, passage`` in the order of the text."""
+    lines = F.split(F.translate(F.coalesce(text, F.lit("")), "\x01\x02", ""), "\r?\n")
+    before = F.concat(F.array(F.lit(None).cast("string")), F.slice(lines, F.lit(1), F.size(lines) - 1))
+
+    def marked(line, last):
+        level = quote_level(line)
+        begins = F.when(level.eqNullSafe(quote_level(last)), "").otherwise(F.concat(F.lit("\x01"), level.cast("string"), F.lit("\x02")))
+        return F.concat(begins, F.regexp_replace(line, _MARKS, ""))
+
+    parts = F.split(F.array_join(F.zip_with(lines, before, marked), "\n"), "\x01")
+    return F.transform(
+        F.filter(parts, lambda part: part != ""),
+        lambda part: F.struct(F.substring_index(part, "\x02", 1).cast("int").alias("level"), F.substring_index(part, "\x02", -1).alias("passage")),
+    )
+
+
+def plain(text: Column) -> Column:
+    """Text without case and spacing."""
+    return F.btrim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
+
+def pieces(passage: Column) -> Column:
+    """The passage, its paragraphs, lines and sentences without case and spacing, each once."""
+    ends = [r"\n\s*\n", r"\n", r"\n\s*\n|(?<=[.!?…;])\s+|(?<=[。！？])"]
+    parts = F.flatten(F.array(F.array(passage), *[F.split(passage, end) for end in ends]))
+    return F.array_distinct(F.transform(F.array_distinct(parts), plain))
 
 
 def answered(messages: DataFrame) -> DataFrame:
     """``conv_id, turn, reply_to``: the latest earlier turn whose own text is quoted, or NULL.
 
-    One pass over the messages with the same key finds it, however often a text was sent.
+    Of each quoted passage, the longest piece that someone wrote before tells
+    whom it is from. Deeper levels count only where the levels above them lead
+    to nobody. If all that is quoted at a level is one message, that one is
+    taken. One pass over the pieces with the same key finds the latest
+    turn, however often a text was sent.
     """
-    own = messages.select("conv_id", "turn", passage_key(at_level(F.col("text"), 0)).alias("key"), F.lit(False).alias("asks"))
-    quoted = messages.select("conv_id", "turn", passage_key(at_level(F.col("text"), 1)).alias("key"), F.lit(True).alias("asks"))
-    both = own.unionByName(quoted).where(F.col("key").isNotNull())
+    whole = lambda level: F.struct(F.lit(level).alias("level"), at_level(F.col("text"), level).alias("passage"))
+    parts = messages.select("conv_id", "turn", F.posexplode_outer(F.concat(F.array(whole(0), whole(1)), passages(F.col("text")))).alias("at", "part"))
+    # The outer forms keep Spark from computing each array a second time, to filter by its size.
+    # Positions 0 and 1 hold all that stands at a level; there only the whole counts, as its parts follow.
+    found = parts.select(
+        "conv_id", "turn", "at", "part.level", F.explode_outer(F.when(F.col("at") < 2, F.array(plain(F.col("part.passage")))).otherwise(pieces(F.col("part.passage")))).alias("piece")
+    )
+    found = found.select("conv_id", "turn", "at", "level", F.length("piece").alias("size"), F.unhex(F.md5(F.col("piece").cast("binary"))).alias("key")).where("size > 0")
     latest = F.expr(
-        "max(if(asks, null, turn)) over (partition by conv_id, key order by turn range between unbounded preceding and 1 preceding)"
+        "max(if(level = 0, turn, null)) over (partition by conv_id, key order by turn range between unbounded preceding and 1 preceding)"
     )
-    return both.withColumn("reply_to", latest).where("asks").groupBy("conv_id", "turn").agg(F.max("reply_to").alias("reply_to"))
+    sources = found.withColumn("source", latest).where("level > 0 and source is not null")
+    best = sources.groupBy("conv_id", "turn", "level", "at").agg(F.max(F.struct("size", "source")).alias("best"))
+    nearest = F.max(F.struct(-F.col("level"), F.col("at") == 1, "best.source"))
+    return best.groupBy("conv_id", "turn").agg(nearest.alias("nearest")).select("conv_id", "turn", F.col("nearest.source").alias("reply_to"))
 
 
 def reply_chains(links: DataFrame) -> DataFrame:
