@@ -59,6 +59,14 @@ def test_components_equal_those_of_all_pairs(docs):
     assert ngram_join.keep_one_of_each_group(docs).count() == len(set(label.values()))
 
 
+def test_one_row_of_each_group_stays_with_or_without_an_id(spark):
+    text = lambda seed: " ".join(str(random.Random(seed * 99 + i).random()) for i in range(60))
+    rows = [(None, text(1)), (None, text(2)), (7, text(3)), (7, text(3)), (8, text(3) + " more"), (9, text(4)), (None, text(4)), (9, text(5)), (None, None)]
+    kept = ngram_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    wanted = [(None, text(1)), (None, text(2)), (7, text(3)), (9, text(4)), (9, text(5)), (None, None)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, wanted))
+
+
 @pytest.mark.parametrize("unit", [WORDS, BYTES], ids=["words", "bytes"])
 def test_repeats_equal_those_of_all_windows(docs, unit):
     rows = {r.doc_id: r.text or "" for r in docs.collect()}

@@ -211,9 +211,23 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of every component, with its columns as they are."""
-    kept = similar_groups(docs).where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    """One document of every group of near copies, with its columns as they are: that with the smallest id.
+
+    Rows are told apart by a hash of id and text, so rows without an id count
+    like others, and of rows that repeat both one is kept. Texts without words
+    belong to no group and all stay.
+    """
+    # 63 bits: positive, as ids are. Only rows that repeat id and text share a key.
+    keyed = docs.withColumn("_row", F.shiftrightunsigned(F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"), 1))
+    groups = similar_groups(keyed.select(F.col("_row").alias("doc_id"), "text")).where("n_shingles > 0")
+    rows = groups.groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("component"), F.count(F.lit(1)).alias("_copies"))
+    ids = keyed.select("_row", "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row", "_copies")).alias("first")
+    kept = rows.join(ids, "_row").groupBy("component").agg(first).select("first._row", "first._copies").checkpoint()
+    alone = keyed.join(kept.where("_copies = 1"), "_row", "left_semi")
+    repeated = keyed.join(kept.where("_copies > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    wordless = keyed.where(~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False)))
+    return alone.unionByName(repeated).unionByName(wordless).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
