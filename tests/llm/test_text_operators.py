@@ -183,6 +183,18 @@ def test_languages_and_quality_are_learned(spark):
     assert sum((r.score > 0.5) == bool(r.label) for r in scored if r.text and len(r.text) > 9) == 300
 
 
+def test_rare_languages_are_learned_beside_copies_of_others(spark):
+    rng = random.Random(4)
+    say = lambda parts: " ".join("".join(rng.choices(parts, k=2)) for _ in range(60))
+    rows = [(say(["the", "ing", "and"]), "en") for _ in range(6000)] + [(say(["the", "and"]), "en")] * 6000
+    rows += [(say(["που", "και", "της"]), "el") for _ in range(6)]
+    docs = spark.createDataFrame(rows[:-3], "text string, lang string")
+    assert language_id.fit(docs, texts=20).languages == ["el", "en"]
+    net = language_id.fit(docs)
+    found = language_id.identify(spark.createDataFrame(rows[:9] + rows[-3:], "text string, lang string"), net).collect()
+    assert [r.lang_pred for r in found] == [r.lang for r in found]
+
+
 def test_replies_stand_behind_what_they_quote(spark):
     messages = [  # made-up chat turns
         (1, 0, "user", "Hello there"), (1, 1, "assistant", "> hello  THERE\nHi"), (1, 2, "user", ">> Hello there\n> Hi\nBye"),

@@ -3,7 +3,7 @@
 Each byte has a learned vector; filters of several widths slide over a window
 of fixed length, the strongest response of each filter is kept, and a softmax
 layer turns these into language probabilities. The network is trained in numpy
-on the Spark driver, on a bounded sample of labelled texts. Whole texts are
+on the Spark driver, on a bounded number of different texts of each language. Whole texts are
 classified: every window of a text counts, and their mean probability decides.
 """
 
@@ -13,14 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.text_arrays import LOWER, text_blocks
 
 WINDOW = 256
-#: Labelled texts the network is fitted on, and the bytes read of each.
-TRAINING_TEXTS, TRAINING_BYTES = 4000, 2 * WINDOW
+#: Different labelled texts of each language that the network is fitted on at most, and the characters read of each.
+TRAINING_TEXTS, TRAINING_BYTES = 1000, 2 * WINDOW
+#: How often the texts of a rare language are shown at most while those of the most frequent one are shown once.
+REPEATS = 20
 UNDETERMINED = "und"
 
 
@@ -119,19 +121,29 @@ def _windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return np.where(inside, rows, np.uint8(32)), text
 
 
+def training_sample(docs: DataFrame, label: str = "lang", texts: int = TRAINING_TEXTS) -> DataFrame:
+    """``text, label``: up to ``texts`` different texts of each language, those first in an order by hash."""
+    labelled = docs.where(F.col(label).isNotNull() & (F.length(F.trim("text")) > 0)).select(
+        F.substring("text", 1, TRAINING_BYTES).alias("text"), F.col(label).cast("string").alias("label")
+    ).withColumn("key", F.xxhash64("text"))
+    keys = labelled.select("label", "key").distinct().checkpoint()
+    # Of a frequent language only about twice as many keys as needed are put in order.
+    share = keys.groupBy("label").agg((F.lit(2.0 * texts + 100) / F.count(F.lit(1))).alias("share"))
+    few = keys.join(F.broadcast(share), "label").where(F.pmod("key", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.pmod("key", F.lit(1 << 30)), "key"))
+    chosen = few.withColumn("place", place).where(F.col("place") <= texts).select("label", "key")
+    return labelled.join(F.broadcast(chosen), ["label", "key"], "left_semi").groupBy("label", "key").agg(F.min("text").alias("text")).orderBy("label", "key").select("text", "label")
+
+
 def fit(docs: DataFrame, label: str = "lang", texts: int = TRAINING_TEXTS) -> ByteConvNet:
-    """Train on up to ``texts`` labelled rows, those first in an order by hash.
+    """Train on up to ``texts`` different labelled texts of each language.
 
-    The rows collected are bounded by ``texts`` and `TRAINING_BYTES` each.
-    Raises ValueError when no row has a text and a label.
+    The rows collected are bounded by ``texts`` for each language and
+    `TRAINING_BYTES` for each text. Every language with a text is learned; the
+    texts of rare ones are shown more often. Raises ValueError when no row has
+    a text and a label.
     """
-    sample = (
-        docs.where(F.col(label).isNotNull() & (F.length(F.trim("text")) > 0))
-        .select(F.substring("text", 1, TRAINING_BYTES).alias("text"), F.col(label).cast("string").alias("label"))
-        .orderBy(F.xxhash64("text"), "text", "label")
-        .limit(texts)
-        .toArrow()
-    )
+    sample = training_sample(docs, label, texts).toArrow()
     if not sample.num_rows:
         raise ValueError("no labelled text to learn languages from")
     rows, labels = [], []
@@ -139,7 +151,10 @@ def fit(docs: DataFrame, label: str = "lang", texts: int = TRAINING_TEXTS) -> By
         windows, text = _windows(block.data, block.offsets, WINDOW)
         rows.append(windows)
         labels += [block.rows["label"][i].as_py() for i in text.tolist()]
-    return train(np.concatenate(rows), labels)
+    windows = np.concatenate(rows)
+    _, language, held = np.unique(labels, return_inverse=True, return_counts=True)
+    shown = np.repeat(np.arange(len(labels)), np.minimum(held.max() // held, REPEATS)[language])
+    return train(windows[shown], [labels[i] for i in shown.tolist()])
 
 
 def identify(docs: DataFrame, net: ByteConvNet, text: str = "text") -> DataFrame:
