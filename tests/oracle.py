@@ -8,12 +8,12 @@ import math
 
 import duckdb
 
-from tillroll.schema import TABLE_NAMES
+from tillroll.schema import LOGS, TABLE_NAMES
 
 
 def duck_rows(folder: str, sql: str, extra_views: dict[str, str] | None = None):
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in [*TABLE_NAMES, *LOGS]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     for name, path in (extra_views or {}).items():
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -1,4 +1,4 @@
-"""Declared schema of the eight retail tables.
+"""Declared schema of the eight retail tables and of the logs that belong to them.
 
 One ``TableSpec`` per table holds the column types in file order and every
 declared rule: primary key, unique columns, foreign keys, required columns,
@@ -21,6 +21,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 # Declared value lists.
@@ -40,6 +41,7 @@ _TYPES: dict[str, DataType] = {
     "smallint": ShortType(),
     "string": StringType(),
     "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
 }
 
 
@@ -236,3 +238,42 @@ SPECS: dict[str, TableSpec] = {
 }
 
 TABLE_NAMES = list(SPECS)
+
+# Logs grow beside the tables; they are read as they are and have no declared rules.
+LOGS: dict[str, TableSpec] = {
+    s.name: s
+    for s in (
+        TableSpec(
+            name="product_prices",
+            columns=[
+                ("price_id", "bigint"),
+                ("product_id", "bigint"),
+                ("valid_from", "date"),
+                ("unit_price", "decimal(10,2)"),
+                ("unit_cost", "decimal(10,2)"),
+            ],
+            primary_key=["price_id"],
+        ),
+        TableSpec(
+            name="status_history",
+            columns=[
+                ("change_id", "bigint"),
+                ("order_id", "bigint"),
+                ("status", "string"),
+                ("changed_at", "timestamp_ntz"),
+            ],
+            primary_key=["change_id"],
+        ),
+        TableSpec(
+            name="item_returns",
+            columns=[
+                ("return_id", "bigint"),
+                ("item_id", "bigint"),
+                ("quantity", "int"),
+                ("reason", "string"),
+                ("returned_at", "date"),
+            ],
+            primary_key=["return_id"],
+        ),
+    )
+}

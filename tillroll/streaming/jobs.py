@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 from tillroll.functions import as_money, floored_ratio, month_label, round_to
 from tillroll.operators.lines import unique_orders
 from tillroll.plans import quality
-from tillroll.schema import SPECS
+from tillroll.schema import LOGS, SPECS
 from tillroll.sources import Source, as_tables
 
 
 def arrivals(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of ``table`` rows from parquet files arriving in ``landing``, all waiting files at once by default."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SPECS[table].struct).options(**limit).parquet(landing)
+    return spark.readStream.schema((SPECS | LOGS)[table].struct).options(**limit).parquet(landing)
 
 
 def _replace_each_batch(df: DataFrame, target: str, checkpoint: str, mode: str = "complete") -> None:
