@@ -125,6 +125,39 @@ def filter_sales(spark: SparkSession, source: Source, **filters) -> DataFrame:
     return sales_wide(spark, source).where(sales_filter(**filters))
 
 
+CUBE_DIMENSIONS = ["year_month", "region", "category"]
+
+
+def sales_cube(spark: SparkSession, source: Source, **filters) -> DataFrame:
+    """Revenue, profit and orders for every combination of month, customer region and category, with all subtotals.
+
+    ``totalled`` names the dimensions that a row sums over. The lines are read
+    once and summed per order and category. An order has one month and one
+    region, so where the category is kept each such row is an order of its own;
+    where it is totalled, only one row of each order is counted. That way orders
+    are counted anew on every level without a distinct count over copied rows.
+    """
+    lines = filter_sales(spark, source, **filters).select(
+        "order_id", month_label("order_date").alias("year_month"), F.col("customer_region").alias("region"), "category", "line_total", "line_cost"
+    )
+    parts = lines.groupBy("order_id", *CUBE_DIMENSIONS).agg(F.sum("line_total").alias("rev"), F.sum("line_cost").alias("cost"))
+    nth = F.row_number().over(Window.partitionBy("order_id").orderBy("category"))
+    cube = parts.withColumn("first", (nth == 1).cast("int")).cube(*CUBE_DIMENSIONS).agg(
+        *[F.grouping(d).alias(f"no_{d}") for d in CUBE_DIMENSIONS],
+        F.sum("rev").alias("rev"),
+        F.sum("cost").alias("cost"),
+        F.count(F.lit(1)).alias("parts"),
+        F.sum("first").alias("firsts"),
+    )
+    return cube.select(
+        F.concat_ws(",", *[F.when(F.col(f"no_{d}") == 1, F.lit(d)) for d in CUBE_DIMENSIONS]).alias("totalled"),
+        *CUBE_DIMENSIONS,
+        as_money(F.col("rev")).alias("revenue"),
+        as_money(F.col("rev") - F.col("cost")).alias("profit"),
+        F.when(F.col("no_category") == 1, F.col("firsts")).otherwise(F.col("parts")).cast("bigint").alias("orders"),
+    )
+
+
 def _money(name: str) -> Column:
     return as_money(F.col(name))
 

@@ -361,6 +361,39 @@ def frequent_product_pairs(spark: SparkSession, source: Source, min_orders: int
     )
 
 
+def basket_association_rules(
+    spark: SparkSession, source: Source, min_orders: int = 20, min_confidence: float = 0.05, chunk: int = 64
+) -> DataFrame:
+    """Rules "who buys A also buys B" from live baskets, in both directions, with support, confidence and lift.
+
+    Pairs are counted as in ``frequent_product_pairs``, once for both directions.
+    """
+    t = as_tables(spark, source)
+    baskets = materialize(order_lines(t, ("product_id",)).select("order_id", "product_id").distinct())
+    total = baskets.select(F.count_distinct("order_id")).scalar()
+    held = materialize(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders))
+    kept = baskets.join(held.select("product_id"), "product_id", "left_semi")
+    pairs = _pairs_in(kept, chunk).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    both = pairs.select(
+        F.explode(F.array(F.struct("product_a", "product_b"), F.struct(F.col("product_b").alias("product_a"), F.col("product_a").alias("product_b")))).alias("p"),
+        "orders",
+    ).select("p.*", "orders")
+    a = held.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
+    b = held.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
+    exact = lambda c: c.cast("decimal(18,0)")
+    rules = both.join(a, "product_a").join(b, "product_b").where(F.col("orders") >= F.lit(min_confidence) * F.col("n_a"))
+    # Numerator and denominator are whole numbers, so only the last division rounds.
+    lift = (exact(F.col("orders")) * exact(total)).cast("decimal(28,0)") / (exact(F.col("n_a")) * exact(F.col("n_b"))).cast("decimal(28,0)")
+    return rules.select(
+        "product_a",
+        "product_b",
+        "orders",
+        round_fraction(exact(F.col("orders")) / exact(total)).alias("support"),
+        round_fraction(exact(F.col("orders")) / exact(F.col("n_a"))).alias("confidence"),
+        round_fraction(lift).alias("lift"),
+    )
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, source: Source, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct ordering customers per month from mergeable HLL sketches.
 
