@@ -6,15 +6,18 @@ shingles is at least 0.75. The join works on groups instead of pairs:
 1. Documents with equal sets are one from here on. A document that shares too
    few of its smallest shingle hashes with any other has no link and is done.
 2. The others are put into small groups of similar documents, those that share
-   most of these hashes with one document. The token-group matrix holds which shingles occur in which group.
-3. Linked documents share one of their rarest shingles, so groups are paired
-   that have one in common. Each document is taken from its own group to the
-   paired ones where enough of its smallest hashes occur. There the union of the group's
-   shingles bounds its overlap with every member; only where that bound is high
+   most of these hashes with one document, their leader. Each is compared with
+   its group and with the leader, which already connects most near copies.
+3. The token-group matrix holds which shingles occur in which group. Linked
+   documents share one of their rarest shingles, so groups are paired that have
+   one in common, unless a leader connects them. The documents of one group are taken to the
+   other if enough of their smallest hashes occur there. There the union of the group's
+   shingles bounds their overlap with every member; only where that bound is high
    enough are the members compared one by one.
 4. Connected documents form a component, named by its smallest id.
 
-No step lists the pairs of a group. Only documents without a link below 0.75 in
+No step lists the pairs of a group, and the groups of one large cluster are not
+compared with each other. Only documents without a link below 0.75 in
 sight are left out in step 1: for linked ones the chance is under 1e-9.
 """
 
@@ -25,7 +28,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.prefilter import likely_rows
 from tillroll.llm.text_arrays import LOWER, SpanHasher, mixed, text_blocks, word_hashes, word_windows, words
 from tillroll.operators.graph import connected_components
 
@@ -73,29 +75,36 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, d1 bigint, d2 bigint, sample array<bigint>")
 
 
-def _with_partners(distinct: DataFrame) -> tuple[DataFrame, np.ndarray]:
+def _with_partners(distinct: DataFrame, least: float) -> tuple[DataFrame, np.ndarray]:
     """``doc_id, leader`` of documents that may have a link; and the most frequent shingles, rarest first.
 
-    The leader is the smallest id that most of the document's shared hashes lead to.
+    A shingle leads to the document that has most of its own hashes in common
+    with others: the least changed of near copies. A document's leader is the
+    one that most of its shared hashes lead to.
     """
     tokens = distinct.select("doc_id", F.explode("sample").alias("token"), F.size("sample").alias("size"))
-    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held"), F.min("doc_id").alias("leader")).where("held > 1").checkpoint()
+    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1").checkpoint()
     frequent = counts.where("held > 8").orderBy(F.desc("held"), "token").limit(FREQUENT).select("token").toArrow()
-    shared = tokens.join(counts.drop("held"), "token").groupBy("doc_id", "size", "leader").agg(F.count(F.lit(1)).alias("n"))
-    found = shared.groupBy("doc_id", "size").agg(F.sum("n").alias("shared"), F.max(F.struct("n", -F.col("leader"))).alias("most"))
-    found = found.where(F.col("shared") >= F.col("size") / 4).select("doc_id", (-F.col("most.col2")).alias("leader"))
+    shared = tokens.join(counts.select("token"), "token").checkpoint()
+    shares = shared.groupBy("doc_id").agg((F.count(F.lit(1)) / F.first("size")).alias("share")).where(F.col("share") >= least)
+    known = shared.join(shares, "doc_id").checkpoint()
+    leads = known.groupBy("token").agg((-F.max(F.struct("share", -F.col("doc_id")))["col2"]).alias("leader"))
+    votes = known.join(leads, "token").groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("n"))
+    found = votes.groupBy("doc_id").agg((-F.max(F.struct("n", -F.col("leader")))["col2"]).alias("leader"))
+    if least <= 0:
+        found = distinct.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("leader", "doc_id").alias("leader"))
     return found.checkpoint(), frequent["token"].to_numpy()[::-1].view(np.uint64)
 
 
-def _grouped(found: DataFrame) -> DataFrame:
-    """``doc_id, group``: documents with the same leader, at most about `GROUP` of them."""
-    sizes = found.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts"))
+def _grouped(rows: DataFrame, by: str) -> DataFrame:
+    """Add ``group`` and ``parts``: rows with the same ``by``, dealt into parts of about `GROUP`."""
+    sizes = rows.groupBy(by).agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    return found.join(sizes, "leader").select("doc_id", F.xxhash64("leader", part).alias("group"))
+    return rows.join(sizes, by).withColumn("group", F.xxhash64(F.lit(by), by, part))
 
 
-def _token_sets(docs: DataFrame, groups: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``doc_id, group, tokens, rare``: whole shingle sets, and those that a linked document must share one of."""
+def _token_sets(docs: DataFrame, found: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``doc_id, tokens, rare``: whole shingle sets, and those that a linked document must share one of."""
     sent = docs.sparkSession.sparkContext.broadcast(frequent)  # at most FREQUENT numbers
 
     def run(batches):
@@ -108,12 +117,10 @@ def _token_sets(docs: DataFrame, groups: DataFrame, frequent: np.ndarray) -> Dat
                 rank = np.where(known[at] == tokens, order[at] + 1, 0) if len(known) else np.zeros(len(tokens), int)
                 needed = -(-len(tokens) * PERCENT // 100)
                 rare.append(tokens[np.argsort(rank, kind="stable")][: len(tokens) - needed + 1])
-            yield pa.RecordBatch.from_arrays(
-                [block.rows["doc_id"], block.rows["group"], _lists(sets), _lists(rare)], names=["doc_id", "group", "tokens", "rare"]
-            )
+            yield pa.RecordBatch.from_arrays([block.rows["doc_id"], _lists(sets), _lists(rare)], names=["doc_id", "tokens", "rare"])
 
-    rows = likely_rows(docs.select("doc_id", "text"), groups, "doc_id").join(groups, "doc_id")
-    return rows.mapInArrow(run, "doc_id bigint, group bigint, tokens array<bigint>, rare array<bigint>")
+    rows = docs.select("doc_id", "text").join(found.select("doc_id"), "doc_id", "left_semi")
+    return rows.mapInArrow(run, "doc_id bigint, tokens array<bigint>, rare array<bigint>")
 
 
 def compare(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
@@ -154,15 +161,74 @@ def compare(ids: np.ndarray, member: np.ndarray, sets: list[np.ndarray]) -> np.n
     return out
 
 
-def _links(sets: DataFrame) -> DataFrame:
-    """``doc_id, linked``: each document's smallest linked id in every group that it was compared in."""
-    matrix = sets.select("group", F.explode("rare").alias("token")).distinct()
-    pairs = matrix.join(matrix.withColumnRenamed("group", "host"), "token").where(F.col("group") != F.col("host"))
+def _sets_of(table: pa.Table) -> list[np.ndarray]:
+    tokens = table["tokens"].combine_chunks()
+    ends, flat = tokens.offsets.to_numpy(), tokens.values.to_numpy().view(np.uint64)
+    return [flat[i:j] for i, j in zip(ends, ends[1:], strict=False)]
+
+
+def _with_leaders(sets: DataFrame, found: DataFrame) -> DataFrame:
+    """``doc_id, leader, cluster, whole``: documents compared with their leader and within their group.
+
+    Those with the same ``cluster`` are connected; it is the leader if they are
+    connected with it. ``whole``: the leader has no other group.
+    """
+    placed = _grouped(found, "leader")
+    own = placed.select("group", "doc_id", "leader", F.lit(True).alias("own"))
+    leads = placed.select("group", F.col("leader").alias("doc_id"), "leader", F.lit(False).alias("own")).distinct()
+    rows = own.unionByName(leads).groupBy("group", "doc_id", "leader").agg(F.max("own").alias("own"))
+    several = rows.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group")
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, own = table["doc_id"].to_numpy(), table["own"].to_numpy()
+        linked = compare(ids, np.ones(len(ids), bool), _sets_of(table))
+        leader = table["leader"][0].as_py()
+        linked[linked == linked[ids == leader][0]] = leader
+        return pa.table({"doc_id": ids[own], "cluster": linked[own]})
+
+    inside = rows.join(several, "group").join(sets.select("doc_id", "tokens"), "doc_id").groupBy("group").applyInArrow(run, "doc_id bigint, cluster bigint")
+    return placed.join(inside, "doc_id", "left").select(
+        "doc_id", "leader", F.coalesce("cluster", "doc_id").alias("cluster"), (F.col("parts") == 1).alias("whole")
+    )
+
+
+def _regrouped(clusters: DataFrame) -> DataFrame:
+    """``doc_id, group, unit, rank, done``: where documents stand when the rest of the links is sought.
+
+    A large cluster is a unit of its own, cut into groups that need not be
+    compared with each other. All other documents are grouped by leader again,
+    and each such group is a unit. ``rank`` puts larger clusters last; ``done``
+    marks groups whose members have all been compared.
+    """
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    sized = clusters.join(sizes, "cluster")
+    large = _grouped(sized.where(F.col("size") >= GROUP), "cluster").select(
+        "doc_id", "group", F.xxhash64(F.lit("unit"), "cluster").alias("unit"), F.col("size").alias("rank"), F.lit(True).alias("done")
+    )
+    rest = _grouped(sized.where(F.col("size") < GROUP), "leader").select(
+        "doc_id", "group", F.col("group").alias("unit"), F.lit(0).cast("bigint").alias("rank"), F.col("whole").alias("done")
+    )
+    return large.unionByName(rest)
+
+
+def _links(all_sets: DataFrame, placed: DataFrame, least_shared: float) -> DataFrame:
+    """``doc_id, linked``: links between documents of different units, and within groups that are not done.
+
+    Of two units that share a rare shingle, the documents of the lower one
+    visit the groups of the other.
+    """
+    sets = all_sets.join(placed, "doc_id").checkpoint()
+    matrix = sets.select("unit", "rank", F.explode("rare").alias("token")).distinct()
+    hosts = matrix.select(F.col("unit").alias("host_unit"), F.col("rank").alias("host_rank"), "token")
+    above = F.struct("rank", "unit") < F.struct("host_rank", "host_unit")
+    pairs = matrix.join(hosts, "token").where(above).select("unit", "host_unit").distinct()
     # The smallest hashes bound the overlap of a document with a group before any whole set is sent there.
-    least = sets.select("doc_id", "group", F.slice("tokens", 1, SAMPLE).alias("sample"))
-    unions = least.groupBy(F.col("group").alias("host")).agg(F.array_distinct(F.flatten(F.collect_list("sample"))).alias("union"))
-    bounded = pairs.select("group", "host").distinct().join(least, "group").join(unions, "host")
-    visits = bounded.where(F.size(F.array_intersect("sample", "union")) >= F.size("sample") / 4).select("doc_id", "host").checkpoint()
+    least = sets.select("doc_id", "unit", "group", F.slice("tokens", 1, SAMPLE).alias("sample"))
+    unions = least.groupBy(F.col("unit").alias("host_unit"), F.col("group").alias("host")).agg(
+        F.array_distinct(F.flatten(F.collect_list("sample"))).alias("union")
+    )
+    bounded = pairs.join(least.drop("group"), "unit").join(unions, "host_unit")
+    visits = bounded.where(F.size(F.array_intersect("sample", "union")) >= least_shared * F.size("sample")).select("doc_id", "host").checkpoint()
     # A host with many guests sees them in several sittings, each with all members.
     sittings = visits.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GUESTS).cast("int").alias("sittings"))
     guests = (
@@ -171,36 +237,39 @@ def _links(sets: DataFrame) -> DataFrame:
         .join(sets.select("doc_id", "tokens"), "doc_id")
         .select("host", "sitting", "doc_id", F.lit(False).alias("member"), "tokens")
     )
-    several = sets.groupBy(F.col("group").alias("host")).agg(F.count(F.lit(1)).alias("members"))
+    several = sets.groupBy(F.col("group").alias("host")).agg((F.count_if(~F.col("done")) > 1).alias("open"))
     members = (
         sets.select(F.col("group").alias("host"), "doc_id", "tokens")
-        .join(several.join(sittings, "host", "left").where("members > 1 or sittings is not null"), "host")
+        .join(several.join(sittings, "host", "left").where("open or sittings is not null"), "host")
         .select("host", F.explode(F.sequence(F.lit(0), F.coalesce("sittings", F.lit(1)) - 1)).alias("sitting"), "doc_id", F.lit(True).alias("member"), "tokens")
     )
 
     def run(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
-        tokens = table["tokens"].combine_chunks()
-        ends, flat = tokens.offsets.to_numpy(), tokens.values.to_numpy().view(np.uint64)
-        sets = [flat[i:j] for i, j in zip(ends, ends[1:], strict=False)]
-        linked = compare(ids, table["member"].to_numpy(), sets) if len(ids) > 1 else ids
+        linked = compare(ids, table["member"].to_numpy(), _sets_of(table)) if len(ids) > 1 else ids
         return pa.table({"doc_id": ids, "linked": linked}).filter(pa.array(linked != ids))
 
     return members.unionByName(guests).groupBy("host", "sitting").applyInArrow(run, "doc_id bigint, linked bigint")
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
+def similar_groups(docs: DataFrame, least_shared: float = 0.25) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
     ``component_id`` is the smallest id reachable by links. Texts that are
     NULL, empty or without words have no shingles and no link. Rows without an
-    id stand alone, with a component of NULL.
+    id stand alone, with a component of NULL. Documents are only compared that
+    share ``least_shared`` of their `SAMPLE` smallest hashes with others; at 0
+    none is left out, at the cost of comparing many more.
     """
     all_docs = sketches(docs.select(F.col("doc_id").cast("bigint"), "text")).checkpoint()
     some = all_docs.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     distinct = some.groupBy("d1", "d2").agg(F.min(F.struct("doc_id", "sample")).alias("first")).select("d1", "d2", "first.*").checkpoint()
-    found, frequent = _with_partners(distinct)
-    links = _links(_token_sets(docs, _grouped(found), frequent).checkpoint())
+    found, frequent = _with_partners(distinct, least_shared)
+    sets = _token_sets(docs, found, frequent).checkpoint()
+    clusters = _with_leaders(sets, found).checkpoint()
+    links = _links(sets, _regrouped(clusters), least_shared).unionByName(
+        clusters.where("cluster != doc_id").select("doc_id", F.col("cluster").alias("linked"))
+    )
     ends = links.select("doc_id", F.col("linked").alias("key")).unionByName(links.select(F.col("linked").alias("doc_id"), F.col("linked").alias("key")))
     components = connected_components(ends, "doc_id", "key")
     named = distinct.select("d1", "d2", "doc_id").join(components, "doc_id", "left")

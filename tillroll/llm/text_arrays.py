@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1_000_000
 
@@ -31,21 +32,18 @@ class TextBlock:
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Cut record batches into blocks of at most ``limit`` text bytes, or one row. NULL reads as empty."""
     for batch in batches:
-        text = batch.column(batch.schema.get_field_index(column))
-        text = text.cast(pa.large_string()).fill_null("")
-        if not len(text):
-            continue
-        _, ends, data = text.buffers()
-        offsets = np.frombuffer(ends, np.int64)[text.offset : text.offset + len(text) + 1]
-        data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+        texts = batch.column(batch.schema.get_field_index(column))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
-        while start < len(text):
-            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1)
-            yield TextBlock(
-                batch.slice(start, stop - start),
-                data[offsets[start] : offsets[stop]],
-                offsets[start : stop + 1] - offsets[start],
-            )
+        while start < len(texts):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            # Only the block is copied, not the batch.
+            text = texts.slice(start, stop - start).cast(pa.large_string()).fill_null("")
+            _, bounds, data = text.buffers()
+            offsets = np.frombuffer(bounds, np.int64)[text.offset : text.offset + len(text) + 1]
+            data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+            yield TextBlock(batch.slice(start, stop - start), data[offsets[0] : offsets[-1]], offsets - offsets[0])
             start = stop
 
 
