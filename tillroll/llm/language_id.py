@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.text_arrays import LOWER, text_blocks
 
 WINDOW = 256
-#: Different labelled texts of each language that the network is fitted on at most, and the characters read of each.
+#: Different labelled texts of each language that the network is fitted on at most, and the characters in a row of each.
 TRAINING_TEXTS, TRAINING_BYTES = 1000, 2 * WINDOW
 #: How often the texts of a rare language are shown at most while those of the most frequent one are shown once.
 REPEATS = 20
@@ -122,9 +122,14 @@ def _windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
 
 
 def training_sample(docs: DataFrame, label: str = "lang", texts: int = TRAINING_TEXTS) -> DataFrame:
-    """``text, label``: up to ``texts`` different texts of each language, those first in an order by hash."""
+    """``text, label``: excerpts of up to ``texts`` different texts of each language, those first in an order by hash.
+
+    An excerpt has `TRAINING_BYTES` characters from anywhere in its text.
+    """
+    places = F.greatest(F.char_length("text") - TRAINING_BYTES, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("text"), places) + 1).cast("int")
     labelled = docs.where(F.col(label).isNotNull() & (F.length(F.trim("text")) > 0)).select(
-        F.substring("text", 1, TRAINING_BYTES).alias("text"), F.col(label).cast("string").alias("label")
+        F.substring(F.col("text"), start, F.lit(TRAINING_BYTES)).alias("text"), F.col(label).cast("string").alias("label")
     ).withColumn("key", F.xxhash64("text"))
     keys = labelled.select("label", "key").distinct().checkpoint()
     # Of a frequent language only about twice as many keys as needed are put in order.
@@ -135,17 +140,17 @@ def training_sample(docs: DataFrame, label: str = "lang", texts: int = TRAINING_
     return labelled.join(F.broadcast(chosen), ["label", "key"], "left_semi").groupBy("label", "key").agg(F.min("text").alias("text")).orderBy("label", "key").select("text", "label")
 
 
-def fit(docs: DataFrame, label: str = "lang", texts: int = TRAINING_TEXTS) -> ByteConvNet:
+def fit(docs: DataFrame, label: str = "lang", texts: int = TRAINING_TEXTS) -> ByteConvNet | None:
     """Train on up to ``texts`` different labelled texts of each language.
 
     The rows collected are bounded by ``texts`` for each language and
     `TRAINING_BYTES` for each text. Every language with a text is learned; the
-    texts of rare ones are shown more often. Raises ValueError when no row has
-    a text and a label.
+    texts of rare ones are shown more often. None if no row has a text and a
+    label.
     """
     sample = training_sample(docs, label, texts).toArrow()
     if not sample.num_rows:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     rows, labels = [], []
     for block in text_blocks(iter(sample.to_batches())):
         windows, text = _windows(block.data, block.offsets, WINDOW)
@@ -157,12 +162,14 @@ def fit(docs: DataFrame, label: str = "lang", texts: int = TRAINING_TEXTS) -> By
     return train(windows[shown], [labels[i] for i in shown.tolist()])
 
 
-def identify(docs: DataFrame, net: ByteConvNet, text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, net: ByteConvNet | None, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the mean probability of that language over the text's windows.
 
-    NULL texts and texts without a letter get ``und`` with score 0. Columns of
-    these names are replaced.
+    NULL texts and texts without a letter get ``und`` with score 0, and all
+    texts do without a network. Columns of these names are replaced.
     """
+    if net is None:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     kept = docs.drop("lang_pred", "score", "_letter").withColumn("_letter", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
     schema = kept.drop("_letter").select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     for name in ("lang_pred", "score"):
