@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1_000_000
 
@@ -20,6 +21,15 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
+def small_batches(spark: SparkSession, size: str = "2m") -> None:
+    """Make this session hand rows to Python in batches of at most ``size`` bytes.
+
+    Spark counts rows by default, and ten thousand long texts take much memory
+    on both sides of the pipe. Holds for all later queries of the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 @dataclass
 class TextBlock:
     """Texts of consecutive rows as one byte array; row ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
