@@ -23,6 +23,8 @@ sight are left out in step 1: for linked ones the chance is under 1e-9.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.text_arrays import LOWER, SpanHasher, mixed, text_blocks, word_hashes, word_windows, words
 from tillroll.operators.graph import connected_components
+from tillroll.session import checkpoint_dir
 
 SHINGLE = 5
 #: Documents are linked from this percentage of common shingles on.
@@ -75,6 +78,13 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, d1 bigint, d2 bigint, sample array<bigint>")
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that joins are planned by its true size."""
+    folder = f"{checkpoint_dir(df.sparkSession)}/near-copies-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _with_partners(distinct: DataFrame, least: float) -> tuple[DataFrame, np.ndarray]:
     """``doc_id, leader`` of documents that may have a link; and the most frequent shingles, rarest first.
 
@@ -93,7 +103,7 @@ def _with_partners(distinct: DataFrame, least: float) -> tuple[DataFrame, np.nda
     found = votes.groupBy("doc_id").agg((-F.max(F.struct("n", -F.col("leader")))["col2"]).alias("leader"))
     if least <= 0:
         found = distinct.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("leader", "doc_id").alias("leader"))
-    return found.checkpoint(), frequent["token"].to_numpy()[::-1].view(np.uint64)
+    return _stored(found), frequent["token"].to_numpy()[::-1].view(np.uint64)
 
 
 def _grouped(rows: DataFrame, by: str) -> DataFrame:
