@@ -1,11 +1,14 @@
 """Stored tables after a change of their input, on small made-up tables with results worked out by hand."""
 
+import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import dashboards, pipelines, snapshots
 from tillroll.schema import SPECS
+from tillroll.sources import as_tables
 from tillroll.sources.files import read_csv_typed
 
 
@@ -48,3 +51,28 @@ def test_the_run_after_a_finished_one_starts_anew(spark, tmp_path, monkeypatch):
     for stop in (None, "load", None):
         pipelines.refresh_all(spark, "none", str(tmp_path / "work"), stop_after=stop)
     assert len(loads) == 2
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize(("cost", "status"), [("10.99", "loaded"), ("10.999", "failed"), ("abc", "failed"), ("", "loaded")])
+def test_values_that_do_not_fit_fail_the_table(spark, tmp_path, ansi, cost, status):
+    (tmp_path / "csv" / "product_supplier.csv").mkdir(parents=True)
+    (tmp_path / "csv" / "product_supplier.csv" / "a.csv").write_text(f"product_id,supplier_id,is_primary,unit_cost,lead_time_days\n1,2,1,{cost},3\n")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        report = pipelines.load_retail_tables(spark, str(tmp_path / "csv"), str(tmp_path / "db")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert {r.table: r.status for r in report}["product_supplier"] == status
+
+
+def test_daily_sales_of_a_day_without_any(spark, tmp_path):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    store = str(tmp_path / "daily")
+    assert snapshots.upsert_daily_sales(spark, odd, store, ["1999-01-01"]).count() == 0
+    snapshots.upsert_daily_sales(spark, odd, store)
+    dated = as_tables(spark, odd)
+    dated = dated.with_table("order_headers", dated["order_headers"].where("order_date is not null"))
+    left = snapshots.upsert_daily_sales(spark, dated, store)
+    assert left.where("order_date is null").count() == 0 and left.count() == snapshots.daily_sales(spark, dated).count()

@@ -307,8 +307,8 @@ def generate_tables(spark: SparkSession, config: GeneratorConfig = GeneratorConf
     }
 
 
-# Generators sized by, or drawing parents from, existing tables: a data set of
-# the same shape as the source (same row counts, parents taken from it).
+# Generators over existing tables: parents are drawn from the source, and with
+# ``n=None`` a table gets as many rows as the source has.
 
 
 def categories_like(spark: SparkSession, source: Source) -> DataFrame:
@@ -318,31 +318,32 @@ def categories_like(spark: SparkSession, source: Source) -> DataFrame:
     return generated.select(*[F.col(c).cast(declared.get(c, generated.schema[c].dataType)) for c in generated.columns])
 
 
-def suppliers_like(spark: SparkSession, source: Source, seed: int = 42) -> DataFrame:
-    """As many generated suppliers as the source has."""
-    return gen_suppliers(spark, as_tables(spark, source)["suppliers"].count(), seed)
+def suppliers_like(spark: SparkSession, source: Source, seed: int = 42, n: int | None = GeneratorConfig.suppliers) -> DataFrame:
+    """``n`` generated suppliers, or as many as the source has if None."""
+    return gen_suppliers(spark, as_tables(spark, source)["suppliers"].count() if n is None else n, seed)
 
 
-def products_like(spark: SparkSession, source: Source, seed: int = 42) -> DataFrame:
-    """As many generated products as the source has, over its categories and suppliers."""
+def products_like(spark: SparkSession, source: Source, seed: int = 42, n: int | None = GeneratorConfig.products) -> DataFrame:
+    """``n`` generated products, or as many as the source has if None, over its categories and suppliers."""
     t = as_tables(spark, source)
-    return gen_products(spark, t["categories"], t["suppliers"], t["products"].count(), seed)
+    return gen_products(spark, t["categories"], t["suppliers"], t["products"].count() if n is None else n, seed)
 
 
-def customers_like(spark: SparkSession, source: Source, seed: int = 42) -> DataFrame:
-    """As many generated customers as the source has."""
-    return gen_customers(spark, as_tables(spark, source)["customers"].count(), seed)
+def customers_like(spark: SparkSession, source: Source, seed: int = 42, n: int | None = GeneratorConfig.customers) -> DataFrame:
+    """``n`` generated customers, or as many as the source has if None."""
+    return gen_customers(spark, as_tables(spark, source)["customers"].count() if n is None else n, seed)
 
 
-def employees_like(spark: SparkSession, source: Source, seed: int = 42) -> DataFrame:
-    """As many generated employees as the source has."""
-    return gen_employees(spark, as_tables(spark, source)["employees"].count(), seed)
+def employees_like(spark: SparkSession, source: Source, seed: int = 42, n: int | None = GeneratorConfig.employees) -> DataFrame:
+    """``n`` generated employees, or as many as the source has if None."""
+    return gen_employees(spark, as_tables(spark, source)["employees"].count() if n is None else n, seed)
 
 
-def orders_like(spark: SparkSession, source: Source, seed: int = 42) -> DataFrame:
-    """As many generated orders as the source has, over its customers and employees."""
+def orders_like(spark: SparkSession, source: Source, seed: int = 42, n: int | None = GeneratorConfig.orders) -> DataFrame:
+    """``n`` generated orders, or as many as the source has if None, over its customers and employees."""
     t = as_tables(spark, source)
-    n = t["order_headers"].select("order_id").distinct().count()
+    if n is None:
+        n = t["order_headers"].select("order_id").distinct().count()
     return gen_orders(spark, t["customers"], t["employees"], n, seed)
 
 

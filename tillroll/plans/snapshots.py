@@ -21,7 +21,10 @@ from tillroll.session import materialize
 from tillroll.sources import Source, as_tables
 from tillroll.sources.files import path_exists
 
+DAILY_SCHEMA = "product_id bigint, lines bigint, units bigint, revenue decimal(38,2), profit decimal(38,2), order_date date"
 DAILY_COLUMNS = ["order_date", "product_id", "lines", "units", "revenue", "profit"]
+#: Spark's folder name for the partition of NULL.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def daily_sales(spark: SparkSession, source: Source, days: Iterable[datetime.date | str] | None = None) -> DataFrame:
@@ -53,15 +56,16 @@ def upsert_daily_sales(
 ) -> DataFrame:
     """Recompute ``days`` (all when None) and replace their partitions in ``store``.
 
-    A day that has no sales any more is left with an empty partition.
+    A day that has no sales any more is left with an empty partition. Orders
+    without a date are a day of their own, recomputed when ``days`` is None.
     """
     days = None if days is None else list(days)
     fresh = materialize(daily_sales(spark, source, days))
     sold = {str(r[0]) for r in fresh.select("order_date").distinct().collect()}
     stored = set()
     if path_exists(spark, store):
-        stored = {str(r[0]) for r in spark.read.parquet(store).select("order_date").distinct().collect()}
-    emptied = (stored if days is None else stored & {str(d) for d in days}) - sold - {"None"}
+        stored = {str(r[0]) for r in read_daily_sales(spark, store).select("order_date").distinct().collect()}
+    emptied = (stored if days is None else stored & {str(d) for d in days}) - sold
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -69,10 +73,11 @@ def upsert_daily_sales(
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     for day in sorted(emptied):
-        fresh.drop("order_date").limit(0).write.mode("overwrite").parquet(f"{store.rstrip('/')}/order_date={day}")
+        folder = NO_DATE if day == "None" else day
+        fresh.drop("order_date").limit(0).write.mode("overwrite").parquet(f"{store.rstrip('/')}/order_date={folder}")
     return read_daily_sales(spark, store)
 
 
 def read_daily_sales(spark: SparkSession, store: str) -> DataFrame:
     """The stored daily table with its declared column order."""
-    return spark.read.parquet(store).select(*DAILY_COLUMNS)
+    return spark.read.schema(DAILY_SCHEMA).parquet(store).select(*DAILY_COLUMNS)
