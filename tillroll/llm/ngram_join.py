@@ -95,11 +95,12 @@ def _with_partners(distinct: DataFrame, least: float) -> tuple[DataFrame, np.nda
     tokens = distinct.select("doc_id", F.explode("sample").alias("token"), F.size("sample").alias("size"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1").checkpoint()
     frequent = counts.where("held > 8").orderBy(F.desc("held"), "token").limit(FREQUENT).select("token").toArrow()
-    shared = tokens.join(counts.select("token"), "token").checkpoint()
-    shares = shared.groupBy("doc_id").agg((F.count(F.lit(1)) / F.first("size")).alias("share")).where(F.col("share") >= least)
-    known = shared.join(shares, "doc_id").checkpoint()
-    leads = known.groupBy("token").agg((-F.max(F.struct("share", -F.col("doc_id")))["col2"]).alias("leader"))
-    votes = known.join(leads, "token").groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("n"))
+    # One row for each document keeps its shared hashes small: at most `SAMPLE` numbers.
+    shared = tokens.join(counts.select("token"), "token").groupBy("doc_id").agg(F.collect_list("token").alias("tokens"), F.first("size").alias("size"))
+    known = shared.select("doc_id", "tokens", (F.size("tokens") / F.col("size")).alias("share")).where(F.col("share") >= least).checkpoint()
+    each = known.select("doc_id", "share", F.explode("tokens").alias("token"))
+    leads = each.groupBy("token").agg((-F.max(F.struct("share", -F.col("doc_id")))["col2"]).alias("leader"))
+    votes = each.join(leads, "token").groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("n"))
     found = votes.groupBy("doc_id").agg((-F.max(F.struct("n", -F.col("leader")))["col2"]).alias("leader"))
     if least <= 0:
         found = distinct.select("doc_id").join(found, "doc_id", "left").select("doc_id", F.coalesce("leader", "doc_id").alias("leader"))
