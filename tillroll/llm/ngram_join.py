@@ -27,7 +27,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.text_arrays import LOWER, SpanHasher, mixed, text_blocks, word_hashes, word_windows, words
@@ -222,23 +222,32 @@ def _regrouped(clusters: DataFrame) -> DataFrame:
     return large.unionByName(rest)
 
 
+def _sizes_allow(low: str, high: str) -> Column:
+    """Whether sets of ``low`` to ``high`` shingles can be linked with some of ``host_low`` to ``host_high``."""
+    return (100 * F.col(high) >= PERCENT * F.col("host_low")) & (100 * F.col("host_high") >= PERCENT * F.col(low))
+
+
 def _links(all_sets: DataFrame, placed: DataFrame, least_shared: float) -> DataFrame:
     """``doc_id, linked``: links between documents of different units, and within groups that are not done.
 
     Of two units that share a rare shingle, the documents of the lower one
     visit the groups of the other.
     """
-    sets = all_sets.join(placed, "doc_id").checkpoint()
-    matrix = sets.select("unit", "rank", F.explode("rare").alias("token")).distinct()
-    hosts = matrix.select(F.col("unit").alias("host_unit"), F.col("rank").alias("host_rank"), "token")
+    sets = all_sets.join(placed, "doc_id").withColumn("n", F.size("tokens")).checkpoint()
+    # Sets of linked documents differ little in size, so units are paired only where holders of the shingle do.
+    span = (F.min("n").alias("low"), F.max("n").alias("high"))
+    matrix = sets.select("unit", "rank", "n", F.explode("rare").alias("token")).groupBy("unit", "rank", "token").agg(*span)
+    hosts = matrix.select("token", *[F.col(c).alias(f"host_{c}") for c in ("unit", "rank", "low", "high")])
     above = F.struct("rank", "unit") < F.struct("host_rank", "host_unit")
-    pairs = matrix.join(hosts, "token").where(above).select("unit", "host_unit").distinct()
+    met = matrix.join(hosts, "token").where(above & _sizes_allow("low", "high"))
+    pairs = met.groupBy("unit", "host_unit").agg(F.min("host_low").alias("host_low"), F.max("host_high").alias("host_high"))
     # The smallest hashes bound the overlap of a document with a group before any whole set is sent there.
-    least = sets.select("doc_id", "unit", "group", F.slice("tokens", 1, SAMPLE).alias("sample"))
+    least = sets.select("doc_id", "unit", "group", "n", F.slice("tokens", 1, SAMPLE).alias("sample"))
     unions = least.groupBy(F.col("unit").alias("host_unit"), F.col("group").alias("host")).agg(
         F.array_distinct(F.flatten(F.collect_list("sample"))).alias("union")
     )
-    bounded = pairs.join(least.drop("group"), "unit").join(unions, "host_unit")
+    guests = pairs.join(least.drop("group"), "unit").where(_sizes_allow("n", "n")).select("doc_id", "host_unit", "sample")
+    bounded = guests.join(unions, "host_unit")
     visits = bounded.where(F.size(F.array_intersect("sample", "union")) >= least_shared * F.size("sample")).select("doc_id", "host").checkpoint()
     # A host with many guests sees them in several sittings, each with all members.
     sittings = visits.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GUESTS).cast("int").alias("sittings"))
