@@ -45,3 +45,14 @@ def test_a_mailbox_has_one_surrogate_in_any_case(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     new = {r.doc_id: r.text for r in surrogates.replace_entities(docs, "key").collect()}
     assert new[0] == new[1] == new[2] != new[3] and "bob" not in new[0]
+
+
+def test_only_texts_with_personal_data_are_joined(spark):
+    texts = ["no one", "\ue000 to bob.k@firm.com \ue000 now", None]  # a made-up mailbox
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    out = surrogates.replace_entities(docs, "key")
+    plan = out._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "Join" not in plan.children().apply(1).toString()
+    new = {r.doc_id: (r.text, r.n_replaced) for r in out.collect()}
+    assert new[0] == ("no one", 0) and new[2] == (None, 0)
+    assert new[1][0].startswith("\ue000 to ") and new[1][0].endswith(" \ue000 now") and "bob" not in new[1][0] and new[1][1] == 1
