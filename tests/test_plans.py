@@ -27,3 +27,13 @@ def test_product_ranking_reads_the_fact_table_once(spark, sf001):
     # The per-product aggregate is computed once and every rank branch reads
     # that copy, so the final plan no longer scans the order lines.
     assert "order_items" not in _plan(df)
+
+
+def test_shuffles_are_dealt_into_small_tasks(spark, sf001):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    fresh, given = spark.newSession(), spark.newSession()
+    given.conf.set(size, "1m")
+    for session in (fresh, given):
+        as_tables(session, sf001)
+    assert (fresh.conf.get(size), given.conf.get(size)) == ("16m", "1m")
+    assert int(fresh.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 200
