@@ -1,3 +1,4 @@
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -53,6 +54,15 @@ def test_quarantine_stream_emits_each_line_once(spark, tmp_path):
     assert _rows(result) == _rows(quality.quarantine_order_lines(spark, odd))
 
 
+def test_seen_lines_are_kept_on_disk(spark, tmp_path, sf0001):
+    landing = str(tmp_path / "in")
+    _land(spark, sf0001, "order_items", landing, 2)
+    streams.stream_line_quarantine(spark, landing + "/*", sf0001, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    # The store that holds all keys in memory writes .delta files.
+    stored = glob.glob(str(tmp_path / "ckpt" / "state" / "**" / "*.*"), recursive=True)
+    assert stored and not [f for f in stored if f.endswith(".delta")]
+
+
 def test_status_stream_counts_each_order_once(spark, tmp_path):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     landing = str(tmp_path / "in")
