@@ -86,3 +86,12 @@ def test_apply_defaults_fills_missing_and_keeps_nulls(spark):
     out = quality.apply_defaults(df, "products").collect()[0]
     assert out.stock_qty == 0 and out.is_active is None and out.unit_cost is None
     assert quality.apply_defaults(df, "products").columns[0] == "product_id"
+
+
+def test_positions_follow_text_keys(spark):
+    from tillroll.operators.ranking import dense_positions
+
+    rows = spark.createDataFrame([(f"k{i:04d}", i) for i in range(3000)], "key string, i int").repartition(7)
+    numbered = dense_positions(rows, ["key"], "n").collect()
+    assert len(numbered) == 3000
+    assert all(r.n == r.i + 1 for r in numbered)

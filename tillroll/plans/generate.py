@@ -247,6 +247,8 @@ def gen_order_items(orders: DataFrame, products: DataFrame, seed: int = 42) -> D
     )
     lines = picks.select("order_id", F.posexplode("_picks").alias("_line", "_product_idx"))
     lines = lines.join(numbered, "_product_idx").join(prices, "product_id")
+    # Numbered before the other values are drawn: sorting computes its input twice.
+    lines = dense_positions(lines, ["order_id", "_line"], "item_id")
     k = ["order_id", "_line"]
     discount = choice(seed, "line_discount", k, LINE_DISCOUNTS).cast("decimal(5,2)")
     quantity = uniform_int(seed, "line_quantity", k, 1, 10).cast("int")
@@ -258,8 +260,7 @@ def gen_order_items(orders: DataFrame, products: DataFrame, seed: int = 42) -> D
         .withColumn("line_cost", (F.col("unit_cost") * F.col("quantity")).cast("decimal(12,2)"))
         .withColumn("line_total", (F.col("unit_price") * F.col("quantity")).cast("decimal(12,2)"))
     )
-    with_ids = dense_positions(priced, ["order_id", "_line"], "item_id")
-    return with_ids.select(
+    return priced.select(
         "item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct", "line_total", "line_cost"
     )
 
