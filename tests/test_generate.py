@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from tillroll.operators.ranking import positions_in_order
 from tillroll.plans import generate as g
 from tillroll.plans import quality
 
@@ -76,3 +77,25 @@ def test_categories_like_has_fixed_rows_in_declared_types(spark, sf0001):
     assert [r[0] for r in rows] == list(range(1, 9))
     assert [r[1] for r in rows] == g.CATEGORY_NAMES
     assert all(r[2] == r[1] + " products" for r in rows)
+
+
+def test_each_pick_is_drawn_once(spark):
+    rows = spark.range(1, 200).withColumn("picks", g._distinct_picks(1, "pick", "id", F.lit(4), F.lit(6)))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("md5") == 1
+    assert all(len(set(r.picks)) == 4 and set(r.picks) <= set(range(1, 7)) for r in rows.collect())
+
+
+def test_rows_made_after_a_sort_are_numbered_in_its_order(spark):
+    sorted_ids = spark.range(500).repartition(7).orderBy("id")
+    rows = positions_in_order(sorted_ids.select("id", F.posexplode_outer(F.sequence(F.lit(0), F.col("id") % 3)).alias("line", "x")), "n")
+    got = [(r.id, r.line) for r in rows.orderBy("n").collect()]
+    assert got == [(i, j) for i in range(500) for j in range(i % 3 + 1)]
+    assert sorted(r.n for r in rows.collect()) == list(range(1, len(got) + 1))
+
+
+def test_lines_stay_numbered_without_gaps_if_a_product_has_no_id(spark):
+    products = spark.createDataFrame([(None, 1.0, 1.0), (5, 2.0, 1.0), (9, 3.0, 1.0)], "product_id long, unit_price double, unit_cost double")
+    products = products.select("product_id", *[F.col(c).cast("decimal(10,2)").alias(c) for c in ("unit_price", "unit_cost")])
+    rows = g.gen_order_items(spark.range(1, 101).withColumnRenamed("id", "order_id"), products).collect()
+    assert {r.product_id for r in rows} == {5, 9}
+    assert sorted(r.item_id for r in rows) == list(range(1, len(rows) + 1))

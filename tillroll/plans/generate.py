@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import dense_positions
+from tillroll.operators.ranking import dense_positions, positions_in_order
 from tillroll.schema import CHANNELS, LOYALTY_TIERS, PAYMENT_TYPES, REGIONS, ROLES, STATUSES
 from tillroll.sources import Source, as_tables
 
@@ -118,12 +118,13 @@ def _pick_parent(df: DataFrame, parent: DataFrame, key: str, seed: int, tag: str
 def _distinct_picks(seed: int, tag: str, row_key: str, k: Column, n: Column) -> Column:
     """Floyd's sampling: an array of ``k`` distinct integers from 1..n (k <= n)."""
     steps = F.sequence((n - k + 1).cast("long"), n.cast("long"))
+    # Drawn before they are collected, as Spark would draw again for every use in there.
+    draws = F.transform(steps, lambda j: F.struct(j.alias("last"), (F.lit(1) + draw(seed, tag, row_key, j) % j).alias("drawn")))
 
-    def step(acc, j):
-        t = F.lit(1) + draw(seed, tag, row_key, j) % j
-        return F.when(F.array_contains(acc, t), F.concat(acc, F.array(j))).otherwise(F.concat(acc, F.array(t)))
+    def step(acc, s):
+        return F.concat(acc, F.array(F.when(F.array_contains(acc, s["drawn"]), s["last"]).otherwise(s["drawn"])))
 
-    return F.aggregate(steps, F.array().cast("array<long>"), step)
+    return F.aggregate(draws, F.array().cast("array<long>"), step)
 
 
 def gen_categories(spark: SparkSession) -> DataFrame:
@@ -240,15 +241,18 @@ def gen_order_items(orders: DataFrame, products: DataFrame, seed: int = 42) -> D
     numbered = _numbered(products, "product_id", "_product_idx")
     count = F.lit(numbered.count())
     prices = products.select("product_id", "unit_price", "unit_cost").dropDuplicates(["product_id"])
-    heads = orders.select("order_id").distinct().withColumn("_n", count)
+    # Orders are sorted before their products are drawn, so only ids are sorted and each draw is made once.
+    heads = orders.select("order_id").distinct().orderBy("order_id").withColumn("_n", count)
     lines_k = F.least(weighted_choice(seed, "lines_per_order", ["order_id"], [1, 2, 3, 4, 5], LINE_COUNT_WEIGHTS), F.col("_n"))
     picks = heads.withColumn("_k", lines_k).withColumn(
         "_picks", _distinct_picks(seed, "order_product", "order_id", F.col("_k"), F.col("_n"))
     )
-    lines = picks.select("order_id", F.posexplode("_picks").alias("_line", "_product_idx"))
-    lines = lines.join(numbered, "_product_idx").join(prices, "product_id")
-    # Numbered before the other values are drawn: sorting computes its input twice.
-    lines = dense_positions(lines, ["order_id", "_line"], "item_id")
+    # Every order has lines; without "outer" Spark would look for that before the sort and draw twice.
+    lines = picks.select("order_id", F.posexplode_outer("_picks").alias("_line", "_product_idx"))
+    # A product without an id has no lines, and they get no number.
+    nameless = [r[0] for r in numbered.where("product_id is null").select("_product_idx").collect()]
+    lines = positions_in_order(lines.where(~F.col("_product_idx").isin(nameless)), "item_id")
+    lines = lines.join(numbered.join(prices, "product_id"), "_product_idx")
     k = ["order_id", "_line"]
     discount = choice(seed, "line_discount", k, LINE_DISCOUNTS).cast("decimal(5,2)")
     quantity = uniform_int(seed, "line_quantity", k, 1, 10).cast("int")
