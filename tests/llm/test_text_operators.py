@@ -4,13 +4,16 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, decontamination, fingerprints, language_id, ngram_join, quality_rules, quotations, surrogates
 from tillroll.llm.repeated_passages import BYTES, WORDS, remove_repeats
+from tillroll.llm.text_arrays import text_blocks
 
 ODD = [None, "", " \n\t", "one", "é ñ ß", "A" * 5000, "For " * 300, "For " * 300, "1 2 3 | $$ %%"]
 
@@ -229,3 +232,14 @@ def test_empty_tables_give_empty_results(spark):
     assert remove_repeats(empty, WORDS).count() == 0
     assert fingerprints.compare_with_next(empty).count() == 0
     assert surrogates.replace_entities(empty, "key").count() == 0
+
+
+def test_memory_of_a_worker_stays_small_for_many_texts():
+    text = " ".join(f"word{i}" for i in range(2_000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": [text] * 300})
+    tracemalloc.start()
+    for block in text_blocks([batch]):
+        ngram_join.shingle_sets(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24_000_000

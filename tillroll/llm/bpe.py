@@ -13,7 +13,7 @@ import hashlib
 import json
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -82,7 +82,7 @@ class ByteBPE:
 
     def __init__(self, serialized: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self._tokenizer = Tokenizer.from_str(serialized)
+        self._serialized = serialized
         byte = {c: b for b, c in enumerate(byte_characters())}
         vocab = json.loads(serialized)["model"]["vocab"]
         self.tokens = [b""] * len(vocab)
@@ -91,6 +91,11 @@ class ByteBPE:
         self._lengths = [len(t) for t in self.tokens]
         self._known: dict[str, list[int]] = {}
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Only encoding needs it; workers that decode go without its memory."""
+        return Tokenizer.from_str(self._serialized)
+
     def encode(self, text: str) -> list[int]:
         """Ids of the whole text. A piece met before is looked up."""
         pieces = _PIECES.findall(text)
